@@ -22,9 +22,20 @@ def dec(value: str | int | Decimal, precision: int | None = None, scale: int | N
     return lit
 
 
+# Characters that count as white space around a number: ASCII controls and
+# spaces plus the Unicode space separators.
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+              + "".join(chr(c) for c in range(0x2000, 0x200B))
+              + "\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip_whitespace(c: Column) -> Column:
-    """Remove leading and trailing white space of any kind (tabs, newlines, spaces)."""
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    """Remove leading and trailing white space of any kind (tabs, newlines, spaces).
+
+    A character-set ``trim`` rather than a regular expression: the optimizer
+    copies this expression into every pushed-down filter, so it must be cheap.
+    """
+    return F.trim(c, F.lit(WHITESPACE))
 
 
 def round_half_up(c: Column, places: int, precision: int) -> Column:

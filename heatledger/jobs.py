@@ -31,7 +31,12 @@ from heatledger.operators import series
 from heatledger.plans import build, ingest
 from heatledger.session import Warehouse
 from heatledger.sources import payloads as pl
-from heatledger.sources.register import accepted_register, parse_register, rejected_register
+from heatledger.sources.register import (
+    accepted_register,
+    parse_register,
+    rejected_register,
+    typed_register,
+)
 from heatledger.sources.tables import read_landed
 from heatledger.streaming import feeds as streams
 
@@ -53,7 +58,8 @@ class Model:
 
     @cached_property
     def buildings(self) -> DataFrame:
-        return _clean_buildings(self.accepted, self.landed.renames, self.landed.municipalities, self.cfg)
+        return _clean_buildings(typed_register(self.landed.register), self.landed.renames,
+                                self.landed.municipalities, self.cfg)
 
     @cached_property
     def coded(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatledger.config import DEFAULT_CONFIG, HeatConfig
@@ -16,13 +16,17 @@ CLEAN_COLUMNS = ["building_id", "build_year", "area_m2", "municipality", "energy
 _LABEL_SUFFIX = r"(?s) \(.*\)"
 
 
+def is_valid_building(cfg: HeatConfig = DEFAULT_CONFIG) -> Column:
+    """A year in range, 0 < area < max and a non-NULL municipality."""
+    return (F.col("build_year").between(cfg.year_min, cfg.year_max)
+            & (F.col("area_m2") > 0)
+            & (F.col("area_m2") < dec(cfg.max_area_m2))
+            & F.col("municipality").isNotNull())
+
+
 def valid_buildings(typed: DataFrame, cfg: HeatConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rows with a year in range, 0 < area < max and a non-NULL municipality."""
-    return typed.filter(
-        F.col("build_year").between(cfg.year_min, cfg.year_max)
-        & (F.col("area_m2") > 0)
-        & (F.col("area_m2") < dec(cfg.max_area_m2))
-        & F.col("municipality").isNotNull())
+    return typed.filter(is_valid_building(cfg))
 
 
 def clean_text(df: DataFrame) -> DataFrame:
@@ -31,14 +35,17 @@ def clean_text(df: DataFrame) -> DataFrame:
               .withColumn("energy_label", F.regexp_replace("energy_label", _LABEL_SUFFIX, "")))
 
 
-def keep_largest(df: DataFrame) -> DataFrame:
+def keep_largest(df: DataFrame, prefer: str | None = None) -> DataFrame:
     """One row per building_id: the largest area, ties by year, municipality, label.
 
     ``row_number() == 1`` lets Spark keep the top row per key within each input
     partition before the shuffle, so a building repeated millions of times
-    moves only one row per partition.
+    moves only one row per partition.  With ``prefer``, rows where that
+    boolean column is true rank before all others.
     """
+    first = [F.col(prefer).desc()] if prefer else []
     w = Window.partitionBy("building_id").orderBy(
+        *first,
         F.col("area_m2").desc_nulls_last(),
         F.col("build_year").asc_nulls_last(),
         F.col("municipality").asc_nulls_last(),
@@ -47,15 +54,24 @@ def keep_largest(df: DataFrame) -> DataFrame:
               .filter(F.col("_rn") == 1).drop("_rn"))
 
 
-def clean_buildings(accepted: DataFrame, renames: DataFrame, municipalities: DataFrame,
+def clean_buildings(register: DataFrame, renames: DataFrame, municipalities: DataFrame,
                     cfg: HeatConfig = DEFAULT_CONFIG) -> DataFrame:
     """The cleaned register: filter, clean text, deduplicate, rename, code, U-value.
 
-    The filter runs before the deduplication, so an invalid larger row never
-    hides a valid smaller one.  Renames apply once, by exact text.
+    ``register`` holds typed years and areas; when it also has a ``reason``
+    column (lines that did not parse), only rows with a NULL reason count.
+    An invalid larger row never hides a valid smaller one: valid rows rank
+    first within each building and the rest are dropped after ranking.  This
+    equals filtering first, but evaluates the parsing expressions once per
+    row instead of copying them into a pushed-down filter.  Renames apply
+    once, by exact text.
     """
-    df = accepted.select("building_id", "build_year", "area_m2", "municipality", "energy_label")
-    df = keep_largest(clean_text(valid_buildings(df, cfg)))
+    ok = is_valid_building(cfg)
+    if "reason" in register.columns:
+        ok = ok & F.col("reason").isNull()
+    df = register.select("building_id", "build_year", "area_m2", "municipality", "energy_label",
+                         ok.alias("_valid"))
+    df = keep_largest(clean_text(df), prefer="_valid").filter(F.col("_valid")).drop("_valid")
     df = canonical_names(df, renames, cfg=cfg)
     df = attach_codes(df, municipalities, cfg=cfg)
     df = df.withColumn("u_value", u_value(F.col("build_year"), cfg))

@@ -75,6 +75,13 @@ def parse_register(raw: DataFrame) -> DataFrame:
                       year.alias("year"), area.alias("area"), reason.alias("reason"))
 
 
+def typed_register(raw: DataFrame) -> DataFrame:
+    """Every register line with typed year and area and its ``reason`` (NULL when it parses)."""
+    return parse_register(raw).select(
+        "building_id", F.col("year").alias("build_year"), F.col("area").alias("area_m2"),
+        "municipality", "energy_label", "reason")
+
+
 def accepted_register(raw: DataFrame) -> DataFrame:
     """Register lines whose numbers parse, typed; exact copies stay separate rows."""
     return (parse_register(raw).filter(F.col("reason").isNull())

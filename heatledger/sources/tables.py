@@ -36,13 +36,37 @@ class Landed:
     snapshots: DataFrame
 
 
+# Landed feeds whose rows carry expensive JSON parsing; few, large rows each.
+_PAYLOAD_TABLES = ("weather_payloads", "price_payloads", "grid_payloads")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the session has task slots.
+
+    A large input already comes in many splits and is returned unchanged; a
+    small file with one row group would otherwise parse in a single task.
+    Round-robin repartitioning is deterministic on retry, so lost tasks
+    recompute the same rows.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if columns:
+        df = df.select(*columns)
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 def read_landed(spark: SparkSession, folder: str) -> Landed:
     """All landed tables of ``folder``, each stored as ``<name>.parquet``."""
     t = {n: read_table(spark, folder, n) for n in TABLE_NAMES}
+    t["building_register"] = t["building_register"].select(
+        "building_id", "build_year", "area_m2", "municipality", "energy_label")
+    for n in _PAYLOAD_TABLES:
+        t[n] = spread(t[n])
     return Landed(
         register=t["building_register"],
         weather_payloads=t["weather_payloads"],
