@@ -49,11 +49,24 @@ def municipal_envelopes(buildings: DataFrame, station_map: DataFrame,
                   F.sum(F.col("u_value") * F.col("area_m2")).cast("decimal(26,4)").alias("ua")))
 
 
+def envelope_side(envelopes: DataFrame, station_map: DataFrame,
+                  cfg: HeatConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The envelopes, broadcast when their size is proven small.
+
+    Envelopes have at most one row per station-map code (each code carries one
+    current name), so a station map within the lookup bound bounds them too.
+    Broadcasting them keeps the weather from being shuffled by its handful of
+    station keys.
+    """
+    n = station_map.limit(cfg.lookup_max_rows + 1).count()
+    return F.broadcast(envelopes) if n <= cfg.lookup_max_rows else envelopes
+
+
 def loss_from_envelopes(envelopes: DataFrame, daily_temp: DataFrame, as_of: dt.date,
                         cfg: HeatConfig = DEFAULT_CONFIG) -> DataFrame:
     """Join municipal envelopes to their station's daily means inside the window."""
     t = trailing_days(daily_temp, as_of, cfg.window_days).select("station", "day", "mean_temp_c")
-    j = envelopes.join(t, "station")
+    j = t.join(envelopes, "station")
     return j.select(
         "municipality_code", "municipality", "day", "mean_temp_c", "buildings", "total_area_m2",
         heat_loss_kwh(F.col("ua"), F.col("mean_temp_c"), cfg.hours_per_day, cfg)
@@ -68,7 +81,7 @@ def daily_heat_loss(buildings: DataFrame, station_map: DataFrame, daily_temp: Da
     has a daily mean temperature.  ``buildings`` counts distinct buildings (the
     cleaned table has one row per building id).
     """
-    env = municipal_envelopes(buildings, station_map, cfg)
+    env = envelope_side(municipal_envelopes(buildings, station_map, cfg), station_map, cfg)
     return loss_from_envelopes(env, daily_temp, as_of or cfg.as_of, cfg)
 
 
@@ -76,11 +89,11 @@ def hourly_heat_loss(buildings: DataFrame, station_map: DataFrame, weather: Data
                      as_of: dt.date | None = None, cfg: HeatConfig = DEFAULT_CONFIG) -> DataFrame:
     """Heat loss per municipality and stored hour (one hour each), from raw readings."""
     as_of = as_of or cfg.as_of
-    env = municipal_envelopes(buildings, station_map, cfg)
+    env = envelope_side(municipal_envelopes(buildings, station_map, cfg), station_map, cfg)
     w = (trailing_days(weather, as_of, cfg.window_days)
          .filter(F.col("temp_c").isNotNull())
          .select("station", "day", "hour", "temp_c"))
-    j = env.join(w, "station")
+    j = w.join(env, "station")
     return j.select(
         "municipality_code", "municipality", "day", "hour", "temp_c", "buildings",
         "total_area_m2",
