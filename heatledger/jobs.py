@@ -405,20 +405,20 @@ def heat_model_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """Build, then run the 60 checks; returns the written report (reporting only)."""
+    """Build, then run the 60 checks; writes the report, then fails on an error-severity failure."""
     m = Model(spark, folder)
     wh = m.warehouse("quality")
     raw = build.load_raw(m.landed, wh, m.cfg)
     tables = dict(build.heat_model_build(raw, m.landed, wh, m.as_of, m.cfg))
     tables["register"] = raw.register
     tables["weather_stations"] = m.landed.stations
-    return build.quality_suite(tables, wh, report_only=True)
+    return build.quality_suite(tables, wh)
 
 
 def daily_run(spark: SparkSession, folder: str) -> DataFrame:
     """Four ingests, the model build and the check suite; returns the check report."""
     m = Model(spark, folder)
-    return build.daily_run(m.landed, m.warehouse("daily-run"), m.as_of, report_only=True, cfg=m.cfg)
+    return build.daily_run(m.landed, m.warehouse("daily-run"), m.as_of, cfg=m.cfg)
 
 
 # ------------------------------------------------------------ streams

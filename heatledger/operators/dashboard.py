@@ -54,6 +54,23 @@ def sensitivity_vs_intensity(potential: DataFrame, sensitivity: DataFrame) -> Da
             .select(*MUNI, "intensity_kwh_m2", "saving_eur", "r", "days"))
 
 
+# Presentation order of each mart: (column, descending).  NULLs sort last under
+# an ascending key and first under a descending one, as the marts are read.
+PRESENTATION_ORDER = {
+    "stock_by_decade": [("decade", False)],
+    "stock_by_municipality": [("buildings", True)],
+    "weather_sensitivity": [("r", False)],
+    "renovation_potential": [("saving_eur", True)],
+}
+
+
+def present(df: DataFrame, mart: str) -> DataFrame:
+    """Sort a mart for display; stored tables keep no order, so sort when reading."""
+    keys = [F.col(c).desc_nulls_first() if desc else F.col(c).asc_nulls_last()
+            for c, desc in PRESENTATION_ORDER[mart]]
+    return df.orderBy(*keys, *[F.col(c).asc_nulls_last() for c in ("municipality_code",) if c in df.columns])
+
+
 def top_k(df: DataFrame, metric: str, k: int, columns: list[str]) -> DataFrame:
     """The first k rows by ``metric`` descending (NULLs last), ties by code, with a rank.
 

@@ -33,9 +33,10 @@ def read_register_csv(spark: SparkSession, path: str, sep: str = ";",
     """Read the register extract (UTF-8, header, ``;``-separated) as text.
 
     Every column is read as a string with an explicit schema; columns are
-    picked by header name and other columns are ignored.  Empty fields stay
-    empty strings rather than becoming NULL.  ``multi_line`` is opt-in because
-    it stops Spark from splitting a file across tasks.
+    picked by header name and other columns are ignored.  A CSV has no NULL,
+    so empty fields, quoted or not, come back as empty strings (Spark's reader
+    would turn them into NULL).  ``multi_line`` is opt-in because it stops
+    Spark from splitting a file across tasks.
     """
     header = (spark.read.option("header", True).option("sep", sep)
               .csv(path).columns)
@@ -43,12 +44,11 @@ def read_register_csv(spark: SparkSession, path: str, sep: str = ";",
     df = (spark.read.schema(schema)
           .option("header", True).option("sep", sep)
           .option("quote", '"').option("escape", '"')
-          .option("nullValue", "\u0000")
-          .option("emptyValue", "")
           .option("multiLine", multi_line)
           .option("encoding", "UTF-8")
           .csv(path))
-    return df.select([F.col(src).alias(dst) for src, dst in REGISTER_CSV_COLUMNS.items()])
+    return df.select([F.coalesce(F.col(src), F.lit("")).alias(dst)
+                      for src, dst in REGISTER_CSV_COLUMNS.items()])
 
 
 def parse_register(raw: DataFrame) -> DataFrame:
