@@ -244,6 +244,12 @@ def weather_backfill_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return audits.weather_backfill_ranges(m.weather, m.landed.stations, cfg=m.cfg)
 
 
+def weather_hour_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored, read, expected and missing hours per station and local day."""
+    m = Model(spark, folder)
+    return audits.weather_hour_coverage(m.weather, m.cfg)
+
+
 def ignored_weather_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return audits.ignored_weather_corrections(Model(spark, folder).weather_entries)
 
@@ -325,6 +331,12 @@ def renovation_potential(spark: SparkSession, folder: str) -> DataFrame:
     return m.warehouse("marts").write(m.potential, build.MARTS["renovation_potential"])
 
 
+def renovation_scenarios(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly saving per municipality at target intensities of 50, 75, 100 and 125 kWh/m²."""
+    m = Model(spark, folder)
+    return marts.renovation_scenarios(m.daily_heat_loss, m.daily_price)
+
+
 def investment_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.investment_metrics(Model(spark, folder).potential)
 

@@ -142,6 +142,31 @@ def weather_backfill_ranges(weather: DataFrame, stations: DataFrame, as_of: dt.d
             .filter(F.col("start_date") <= F.col("end_date")))
 
 
+def hours_in_local_day(day, tz: str):
+    """23, 24 or 25: the length of a calendar day in ``tz``, from its two midnights."""
+    midnight = F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86400)
+    next_midnight = F.timestamp_seconds((F.unix_date(day).cast("bigint") + 1) * 86400)
+    start = F.unix_seconds(F.to_utc_timestamp(midnight, tz))
+    end = F.unix_seconds(F.to_utc_timestamp(next_midnight, tz))
+    return ((end - start) / 3600).cast("int")
+
+
+def weather_hour_coverage(weather: DataFrame, cfg: HeatConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per station and local day: stored hours, hours with a reading, expected and missing hours.
+
+    Gaps bias a daily mean toward the hours that are present; this finds them.
+    A local day has 23, 24 or 25 hours; the repeated autumn hour shares one key,
+    so a 25-hour day can hold at most 24 stored hours.
+    """
+    agg = weather.groupBy("station", "day").agg(
+        F.count(F.lit(1)).alias("stored_hours"),
+        F.count("temp_c").alias("reading_hours"))
+    expected = hours_in_local_day(F.col("day"), cfg.timezone)
+    return agg.select("station", "day", "stored_hours", "reading_hours",
+                      expected.alias("expected_hours"),
+                      F.greatest(expected - F.col("stored_hours"), F.lit(0)).alias("missing_hours"))
+
+
 def ignored_weather_corrections(entries: DataFrame) -> DataFrame:
     """Later hourly values that differ from the stored (first-arrived) value of their key.
 

@@ -69,6 +69,26 @@ def renovation_potential(daily_loss: DataFrame, daily_prices: DataFrame,
         round_half_up(S / n, 2, 10).alias("mean_price_eur_mwh"))
 
 
+def renovation_scenarios(daily_loss: DataFrame, daily_prices: DataFrame,
+                         targets: tuple = (50, 75, 100, 125)) -> DataFrame:
+    """Yearly saving per municipality at several target intensities, in one pass.
+
+    The municipal totals are computed once and each row is repeated for the
+    (few, fixed) targets; the saving follows the renovation-potential formula.
+    """
+    totals = period_totals(daily_loss)
+    price = F.broadcast(price_sum_count(daily_prices).withColumn("_k", F.lit(1)))
+    j = totals.withColumn("_k", F.lit(1)).join(price, "_k", "left")
+    j = j.withColumn("target_kwh_m2", F.explode(F.array(*[dec(t, 6, 0) for t in targets])))
+    L = F.col("loss_kwh").cast("decimal(23,8)")
+    A = F.col("total_area_m2")
+    S = F.col("price_sum").cast("decimal(14,2)")
+    n = F.when(F.col("days") > 0, F.col("days")).cast("decimal(12,0)")
+    excess = F.greatest(L - F.col("target_kwh_m2") * A, dec(0)).cast("decimal(23,8)")
+    return j.select(*MUNI, "target_kwh_m2",
+                    round_half_up((excess * S) / (n * dec(1000)), 0, 38).alias("saving_eur"))
+
+
 def daily_model_vs_actual(daily_loss: DataFrame, daily_cons: DataFrame) -> DataFrame:
     """Modelled national loss beside measured consumption (kWh) for days present in both."""
     model = (daily_loss.groupBy("day")
