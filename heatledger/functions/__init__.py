@@ -3,6 +3,8 @@ formula, local calendar days, the correlation aggregate and JSON type tests."""
 
 from heatledger.functions.columns import (
     decimal_type,
+    decode_fixed_point,
+    encode_fixed_point,
     heat_loss_kwh,
     json_is_fraction_number,
     json_is_integer,

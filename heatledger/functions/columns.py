@@ -105,3 +105,13 @@ def json_is_whole_number(v: Column) -> Column:
     d = F.try_variant_get(v, "$", "decimal(38,6)")
     is_number = json_is_integer(v) | json_is_fraction_number(v)
     return F.coalesce(is_number & (d == F.floor(d)), F.lit(False))
+
+
+def encode_fixed_point(value: Column, scale: int = 10000) -> Column:
+    """A measure as a scaled integer, ties to even (``85.31`` → ``853100``)."""
+    return F.bround(value.cast("decimal(38,18)") * F.lit(scale), 0).cast("bigint")
+
+
+def decode_fixed_point(value: Column, scale: int = 10000, places: int = 4) -> Column:
+    """The decimal a scaled integer stands for."""
+    return (value.cast("decimal(38,0)") / F.lit(scale)).cast(f"decimal(38,{places})")

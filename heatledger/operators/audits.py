@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatledger.config import DEFAULT_CONFIG, ENERGY_CLASSES, HeatConfig
-from heatledger.operators.lookups import bounded_broadcast
+from heatledger.operators.lookups import attach_scalar, bounded_broadcast
 
 MUNI = ["municipality_code", "municipality"]
 
@@ -120,10 +120,10 @@ def cleaning_funnel(parsed: DataFrame, buildings: DataFrame, cfg: HeatConfig = D
         F.count_if(ok).alias("parsed_rows"),
         F.count_if(valid).alias("valid_rows"),
         F.count_distinct("building_id").alias("distinct_raw_ids"))
-    clean = F.broadcast(buildings.agg(
+    clean = buildings.agg(
         F.count(F.lit(1)).alias("buildings"),
-        F.count_if(F.col("municipality_code") == 0).alias("unknown_buildings")))
-    return (raw.withColumn("_k", F.lit(1)).join(clean.withColumn("_k", F.lit(1)), "_k")
+        F.count_if(F.col("municipality_code") == 0).alias("unknown_buildings"))
+    return (attach_scalar(raw, clean)
             .select("raw_rows", "rejected_rows", "parsed_rows", "valid_rows", "distinct_raw_ids",
                     "buildings", "unknown_buildings"))
 

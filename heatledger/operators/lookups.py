@@ -50,3 +50,14 @@ def attach_station(df: DataFrame, station_map: DataFrame,
     """Inner join on municipality_code: unmapped codes (including 0) drop out."""
     s = bounded_broadcast(station_map.select("municipality_code", "station"), cfg.lookup_max_rows)
     return df.join(s, "municipality_code", "inner")
+
+
+def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row result (a global aggregate) to every row.
+
+    A global aggregate has exactly one row, so broadcasting it is safe; the
+    join on a constant key plans as a broadcast join without a shuffle.
+    """
+    return (df.withColumn("_one", F.lit(1))
+              .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one", "left")
+              .drop("_one"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from heatledger.config import DEFAULT_CONFIG, HeatConfig
 from heatledger.functions.columns import dec, pearson_r, round_half_up
+from heatledger.operators.lookups import attach_scalar
 from heatledger.operators.series import price_sum_count
 
 MUNI = ["municipality_code", "municipality"]
@@ -51,10 +52,7 @@ def renovation_potential(daily_loss: DataFrame, daily_prices: DataFrame,
     are rounded once, from unrounded operands.
     """
     target = dec(cfg.target_kwh_m2 if target is None else target)
-    totals = period_totals(daily_loss)
-    # One row by construction (a global aggregate), so broadcasting it is safe.
-    price = F.broadcast(price_sum_count(daily_prices).withColumn("_k", F.lit(1)))
-    j = totals.withColumn("_k", F.lit(1)).join(price, "_k", "left")
+    j = attach_scalar(period_totals(daily_loss), price_sum_count(daily_prices))
     L = F.col("loss_kwh").cast("decimal(23,8)")
     A = F.col("total_area_m2")
     S = F.col("price_sum").cast("decimal(14,2)")
@@ -76,9 +74,7 @@ def renovation_scenarios(daily_loss: DataFrame, daily_prices: DataFrame,
     The municipal totals are computed once and each row is repeated for the
     (few, fixed) targets; the saving follows the renovation-potential formula.
     """
-    totals = period_totals(daily_loss)
-    price = F.broadcast(price_sum_count(daily_prices).withColumn("_k", F.lit(1)))
-    j = totals.withColumn("_k", F.lit(1)).join(price, "_k", "left")
+    j = attach_scalar(period_totals(daily_loss), price_sum_count(daily_prices))
     j = j.withColumn("target_kwh_m2", F.explode(F.array(*[dec(t, 6, 0) for t in targets])))
     L = F.col("loss_kwh").cast("decimal(23,8)")
     A = F.col("total_area_m2")

@@ -74,6 +74,24 @@ def _failures(check: Check, df: DataFrame, tables: dict[str, DataFrame]) -> Data
     return None
 
 
+def violations(df: DataFrame, check: Check, allowed: DataFrame | None = None) -> DataFrame:
+    """The rows a check finds: NULLs, values out of range, repeated keys with their
+    counts, or values outside the accepted list with their counts."""
+    cond = _row_condition(check)
+    if cond is not None:
+        return df.filter(cond)
+    if check.test == "unique":
+        cols = list(check.columns or (check.column,))
+        keyed = df.dropna(subset=cols)
+        return keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    vals = df.filter(F.col(check.column).isNotNull())
+    if check.values is not None:
+        outside = vals.filter(~F.col(check.column).isin(*check.values))
+    else:
+        outside = vals.join(allowed.select(check.column).distinct(), check.column, "left_anti")
+    return outside.groupBy(check.column).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def run_checks(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
     """Evaluate ``checks`` against ``tables`` and return the report.
 

@@ -210,3 +210,13 @@ def strict_grid_entries(payloads: DataFrame, scale: int = 10000) -> DataFrame:
         _to_fixed_point(F.col("production"), scale).alias("production_e4"),
         _to_fixed_point(F.col("consumption"), scale).alias("consumption_e4"),
     )
+
+
+def require_ok(status: DataFrame) -> DataFrame:
+    """Strict mode: fail the job at the first error payload; ok and empty pass through."""
+    return status.withColumn(
+        "status",
+        F.when(F.col("status") == "error",
+               F.raise_error(F.concat(F.lit("error payload "), F.col("feed"), F.lit(" "),
+                                      F.col("payload_seq").cast("string"))))
+         .otherwise(F.col("status")))

@@ -44,6 +44,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_dimension(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A comma-separated lookup table with a header, read with an explicit schema."""
+    return spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").csv(path)
+
+
 def spread(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Spread a scan that arrives in fewer splits than the session has task slots.
 

@@ -78,3 +78,11 @@ def test_checks_catch_planted_faults(spark):
     clean = run_checks({"t": df.filter("k = 1 and label = 'A'")}, checks[:2])
     raise_on_errors(clean)
     assert {r["status"] for r in clean.collect()} == {"pass"}
+
+
+def test_violations_return_rows(spark):
+    from heatledger.operators.quality import violations
+    df = spark.createDataFrame([(1, "A"), (1, "Q"), (None, "Q"), (2, None)], "k int, label string")
+    assert violations(df, Check("t", "k", "not_null")).count() == 1
+    assert [tuple(r) for r in violations(df, Check("t", "k", "unique")).collect()] == [(1, 2)]
+    assert [tuple(r) for r in violations(df, Check("t", "label", "accepted_values", values=("A",))).collect()] == [("Q", 2)]

@@ -112,3 +112,18 @@ def test_payload_status_counts_copies_once(spark):
     rows = {(r["feed"], r["payload_seq"]): (r["status"], r["entries"])
             for r in payload_status(w, p, g).collect()}
     assert rows == {("weather", 1): ("empty", 0), ("price", 1): ("ok", 1), ("grid", 1): ("error", 0)}
+
+
+def test_fixed_point_round_trip_and_strict_envelopes(spark):
+    import pytest
+    from pyspark.sql import functions as F
+    from heatledger.functions import decode_fixed_point, encode_fixed_point
+    df = spark.createDataFrame([("85.31",), ("1.00005",), ("-3.00015",)], "v string")
+    out = df.select(encode_fixed_point(F.col("v")).alias("e"))
+    assert [r["e"] for r in out.collect()] == [853100, 10000, -30002]
+    back = out.select(decode_fixed_point(F.col("e")).alias("d")).collect()
+    assert back[0]["d"] == Decimal("85.3100")
+    bad = _payloads(spark, [(9, {"success": False})])
+    with pytest.raises(Exception):
+        pl.require_ok(pl.price_status(bad)).collect()
+    assert pl.require_ok(pl.price_status(_payloads(spark, [(1, {"success": True, "data": {"ee": []}})]))).count() == 1
