@@ -56,15 +56,19 @@ def register_ingest(register_text: DataFrame, wh: Warehouse) -> DataFrame:
     """
     if wh.exists(RAW_REGISTER) and not wh.read(RAW_REGISTER).isEmpty():
         return wh.read(RAW_REGISTER)
-    parsed = parse_register(register_text)
-    (parsed.filter(F.col("reason").isNotNull())
-     .select("building_id", "build_year", "area_m2", "reason")
-     .write.mode("overwrite").parquet(wh.path(REGISTER_QUARANTINE)))
-    accepted = (parsed.filter(F.col("reason").isNull())
-                .select("building_id", F.col("year").alias("build_year"),
-                        F.col("area").alias("area_m2"), "municipality", "energy_label",
-                        F.current_timestamp().alias("loaded_at")))
-    return wh.write(accepted, RAW_REGISTER)
+    # Parsed once and kept for the two writes; lost blocks are recomputed from the source.
+    parsed = parse_register(register_text).persist()
+    try:
+        (parsed.filter(F.col("reason").isNotNull())
+         .select("building_id", "build_year", "area_m2", "reason")
+         .write.mode("overwrite").parquet(wh.path(REGISTER_QUARANTINE)))
+        accepted = (parsed.filter(F.col("reason").isNull())
+                    .select("building_id", F.col("year").alias("build_year"),
+                            F.col("area").alias("area_m2"), "municipality", "energy_label",
+                            F.current_timestamp().alias("loaded_at")))
+        return wh.write(accepted, RAW_REGISTER)
+    finally:
+        parsed.unpersist()
 
 
 def _target_for(batch: DataFrame, wh: Warehouse, name: str) -> DataFrame | None:
@@ -85,7 +89,9 @@ def _append_keys(batch: DataFrame, wh: Warehouse, name: str, keys: list[str],
     try:
         target = _target_for(batch, wh, name)
         new = append_new(batch, target, keys + ["month"])
-        wh.append(new.select(*columns, "month"), name, partition_by=["month"])
+        # Series tables grow with time, not with the register: a month of
+        # hourly readings is small, so each month is written as one file.
+        wh.append(new.select(*columns, "month").repartition("month"), name, partition_by=["month"])
     finally:
         batch.unpersist()
 
@@ -134,9 +140,12 @@ def price_ingest(payloads: DataFrame, wh: Warehouse, area: str = "ee",
                  cfg: HeatConfig = DEFAULT_CONFIG) -> DataFrame:
     """Decode price payloads into the raw price table; report errors and rejected entries."""
     report_payload_errors(price_status(payloads, area), wh)
-    entries = decode_prices(payloads, area)
-    report_rejected_entries(entries, "price", wh)
-    append_prices(entries, wh, cfg)
+    entries = decode_prices(payloads, area).persist()
+    try:
+        report_rejected_entries(entries, "price", wh)
+        append_prices(entries, wh, cfg)
+    finally:
+        entries.unpersist()
     return wh.read(RAW_PRICES).select(*PRICE_COLUMNS)
 
 
@@ -144,9 +153,12 @@ def consumption_ingest(payloads: DataFrame, wh: Warehouse,
                        cfg: HeatConfig = DEFAULT_CONFIG) -> DataFrame:
     """Decode grid payloads (measured values only) into the raw consumption table."""
     report_payload_errors(grid_status(payloads), wh)
-    entries = decode_consumption(payloads)
-    report_rejected_entries(entries, "grid", wh)
-    append_consumption(entries, wh, cfg)
+    entries = decode_consumption(payloads).persist()
+    try:
+        report_rejected_entries(entries, "grid", wh)
+        append_consumption(entries, wh, cfg)
+    finally:
+        entries.unpersist()
     return wh.read(RAW_CONSUMPTION).select(*CONSUMPTION_COLUMNS)
 
 
