@@ -12,14 +12,12 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from heatledger.config import DEFAULT_CONFIG, HeatConfig
-from heatledger.operators import audits, dashboard, history, marts
+from heatledger.operators import audits, dashboard, heat, history, marts, series
 from heatledger.operators.buildings import building_periods as _building_periods
 from heatledger.operators.buildings import clean_buildings as _clean_buildings
 from heatledger.operators.buildings import coded_register
-from heatledger.operators import heat
 from heatledger.operators.quality import (
     INTERMEDIATE_CHECKS,
     MART_CHECKS,
@@ -27,7 +25,6 @@ from heatledger.operators.quality import (
     STAGING_CHECKS,
     run_checks,
 )
-from heatledger.operators import series
 from heatledger.plans import build, ingest
 from heatledger.session import Warehouse
 from heatledger.sources import payloads as pl

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from heatledger.config import DEFAULT_CONFIG, HeatConfig
 from heatledger.functions.columns import heat_loss_kwh
-from heatledger.operators.lookups import attach_station, bounded_broadcast
+from heatledger.operators.lookups import attach_station
 
 DAILY_LOSS_COLUMNS = ["municipality_code", "municipality", "day", "mean_temp_c",
                       "buildings", "total_area_m2", "loss_kwh"]
