@@ -10,17 +10,24 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, setting a private one only when unset."""
+    """The session's checkpoint folder.
+
+    Only a local-mode session without one gets a private temporary folder;
+    on a cluster every executor must reach the folder, so it has to be set.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder all executors can reach")
         configured = tempfile.mkdtemp(prefix="heatledger-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -43,11 +50,16 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        """True when the table has been written completely (commit marker present)."""
-        jvm = self.spark.sparkContext._jvm
-        hadoop_conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS")
-        return p.getFileSystem(hadoop_conf).exists(p)
+        """True when the table holds committed data files.
+
+        A write that failed part-way leaves only uncommitted temporary files,
+        which the Parquet reader ignores, so such a table does not count.
+        """
+        try:
+            self.spark.read.parquet(self.path(name)).schema
+            return True
+        except AnalysisException:
+            return False
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))

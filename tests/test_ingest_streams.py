@@ -109,3 +109,13 @@ def test_price_and_grid_streams_equal_batch(spark, model, scratch):
     assert _same(po["daily_price"], model.daily_price)
     assert _same(go["consumption"].drop("loaded_at"), model.consumption)
     assert _same(go["daily_consumption"], model.daily_consumption)
+
+
+def test_partial_register_write_does_not_count(spark, model, scratch):
+    wh = Warehouse(spark, scratch)
+    leftover = os.path.join(wh.path(ingest.RAW_REGISTER), "_temporary", "0")
+    os.makedirs(leftover)
+    with open(os.path.join(leftover, "part-00000.parquet"), "wb") as f:
+        f.write(b"not finished")
+    assert not wh.exists(ingest.RAW_REGISTER)
+    assert ingest.register_ingest(model.landed.register, wh).count() == model.accepted.count()
