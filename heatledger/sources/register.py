@@ -51,6 +51,17 @@ def read_register_csv(spark: SparkSession, path: str, sep: str = ";",
                       for src, dst in REGISTER_CSV_COLUMNS.items()])
 
 
+def _typed_columns():
+    """(year, area, year_bad, area_bad) column expressions for the raw text columns."""
+    y = strip_whitespace(F.col("build_year"))
+    a = strip_whitespace(F.col("area_m2"))
+    y_blank = F.coalesce(y == "", F.lit(True))
+    a_blank = F.coalesce(a == "", F.lit(True))
+    year = F.when(~y_blank & y.rlike(_YEAR_TEXT), y.try_cast("int"))
+    area = F.when(~a_blank & a.rlike(_AREA_TEXT), a.try_cast("decimal(12,2)"))
+    return year, area, ~y_blank & year.isNull(), ~a_blank & area.isNull()
+
+
 def parse_register(raw: DataFrame) -> DataFrame:
     """Type the year and area of every register line and flag lines that do not parse.
 
@@ -60,14 +71,7 @@ def parse_register(raw: DataFrame) -> DataFrame:
     below 10^10.  Returns the raw text columns, the typed ``year``/``area``
     and ``reason`` (NULL for lines that parse).
     """
-    y = strip_whitespace(F.col("build_year"))
-    a = strip_whitespace(F.col("area_m2"))
-    y_blank = F.coalesce(y == "", F.lit(True))
-    a_blank = F.coalesce(a == "", F.lit(True))
-    year = F.when(~y_blank & y.rlike(_YEAR_TEXT), y.try_cast("int"))
-    area = F.when(~a_blank & a.rlike(_AREA_TEXT), a.try_cast("decimal(12,2)"))
-    year_bad = ~y_blank & year.isNull()
-    area_bad = ~a_blank & area.isNull()
+    year, area, year_bad, area_bad = _typed_columns()
     reason = (F.when(year_bad & area_bad, "bad_year_area")
               .when(year_bad, "bad_year")
               .when(area_bad, "bad_area"))
@@ -83,10 +87,15 @@ def typed_register(raw: DataFrame) -> DataFrame:
 
 
 def accepted_register(raw: DataFrame) -> DataFrame:
-    """Register lines whose numbers parse, typed; exact copies stay separate rows."""
-    return (parse_register(raw).filter(F.col("reason").isNull())
-            .select("building_id", F.col("year").alias("build_year"),
-                    F.col("area").alias("area_m2"), "municipality", "energy_label"))
+    """Register lines whose numbers parse, typed; exact copies stay separate rows.
+
+    The filter is written on the parse results directly (not on ``reason``),
+    so the scan evaluates each parsing expression as few times as possible.
+    """
+    year, area, year_bad, area_bad = _typed_columns()
+    return (raw.filter(~year_bad & ~area_bad)
+            .select("building_id", year.alias("build_year"), area.alias("area_m2"),
+                    "municipality", "energy_label"))
 
 
 def rejected_register(raw: DataFrame) -> DataFrame:
