@@ -43,3 +43,12 @@ def test_present_orders_saving_descending_nulls_first(spark):
     df = spark.createDataFrame([(1, "a", 5), (2, "b", None), (3, "c", 9)],
                                "municipality_code int, municipality string, saving_eur int")
     assert [r["municipality_code"] for r in present(df, "renovation_potential").collect()] == [2, 3, 1]
+
+
+def test_read_dimension_with_schema(spark, scratch):
+    from heatledger.sources.tables import read_dimension
+    path = os.path.join(scratch, "renames.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("old_name,new_name\nOld Isle,Isle\n\"North, old\",North\n")
+    rows = read_dimension(spark, path, "old_name string, new_name string").collect()
+    assert [tuple(r) for r in rows] == [("Old Isle", "Isle"), ("North, old", "North")]
