@@ -76,7 +76,11 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def _rows_of_days(table: DataFrame, days: DataFrame) -> DataFrame:
-    """Stored rows on the given days; the month partitions of those days are read only."""
+    """Stored rows on the given days; the month partitions of those days are read only.
+
+    ``days`` holds distinct calendar days touched by one batch, a set bounded
+    by the calendar (a few hundred per year of data), so it is broadcast.
+    """
     months = days.select(F.trunc("day", "month").alias("month")).distinct()
     pruned = table.join(F.broadcast(months), "month", "left_semi")
     return pruned.join(F.broadcast(days), "day", "left_semi")
@@ -107,9 +111,9 @@ def run_weather_stream(spark: SparkSession, folder: str | None, wh: Warehouse,
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        entries = pl.weather_entries(batch).persist()
         try:
             ingest.report_payload_errors(pl.weather_status(batch), wh)
-            entries = pl.weather_entries(batch)
             ingest.append_weather(entries, wh)
             days = entries.select("day").distinct()
             raw = _rows_of_days(wh.read(ingest.RAW_WEATHER), days)
@@ -121,6 +125,7 @@ def run_weather_stream(spark: SparkSession, folder: str | None, wh: Warehouse,
                 loss = heat.loss_from_envelopes(envelopes, t, as_of, cfg)
                 wh.overwrite_partitions(loss, HEAT_LOSS, ["day"])
         finally:
+            entries.unpersist()
             batch.unpersist()
 
     _run(payload_stream(spark, source, WEATHER_PAYLOAD_SCHEMA, files_per_batch), on_batch,
@@ -145,9 +150,9 @@ def _run_series_stream(spark: SparkSession, source: str, wh: Warehouse, cfg: Hea
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        entries = decode(batch).persist()
         try:
             ingest.report_payload_errors(status(batch), wh)
-            entries = decode(batch)
             ingest.report_rejected_entries(entries, feed, wh)
             append(entries, wh, cfg)
             days = (entries.filter("ts_ok")
@@ -156,6 +161,7 @@ def _run_series_stream(spark: SparkSession, source: str, wh: Warehouse, cfg: Hea
             raw = _rows_of_days(raw, days).drop("day")
             wh.overwrite_partitions(daily_fn(raw, cfg), daily_name, ["day"])
         finally:
+            entries.unpersist()
             batch.unpersist()
 
     _run(payload_stream(spark, source, SERIES_PAYLOAD_SCHEMA, files_per_batch), on_batch,
