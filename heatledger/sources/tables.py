@@ -20,6 +20,24 @@ TABLE_NAMES = (
 )
 
 
+# Declared schemas of the landed tables; every table is read with its schema
+# rather than whatever the files happen to carry.
+TABLE_SCHEMAS = {
+    "building_register": "building_id STRING, build_year STRING, area_m2 STRING, "
+                         "municipality STRING, energy_label STRING, address STRING",
+    "weather_payloads": "payload_seq BIGINT, station STRING, requested_at TIMESTAMP, "
+                        "start_date DATE, end_date DATE, body STRING",
+    "price_payloads": "payload_seq BIGINT, fetched_at TIMESTAMP, body STRING",
+    "grid_payloads": "payload_seq BIGINT, fetched_at TIMESTAMP, body STRING",
+    "municipalities": "municipality_code INT, municipality STRING",
+    "municipality_renames": "old_name STRING, new_name STRING",
+    "uvalue_bands": "year_min INT, year_max INT, u_value DECIMAL(3,2), period STRING",
+    "station_map": "municipality_code INT, station STRING",
+    "weather_stations": "station STRING, lat DOUBLE, lon DOUBLE",
+    "municipality_snapshots": "snapshot_date DATE, municipality_code INT, municipality STRING",
+}
+
+
 @dataclass
 class Landed:
     """The raw inputs of the pipeline as lazy DataFrames."""
@@ -41,7 +59,11 @@ _PAYLOAD_TABLES = ("weather_payloads", "price_payloads", "grid_payloads")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """``<folder>/<name>.parquet``, read with the table's declared schema when it has one."""
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def read_dimension(spark: SparkSession, path: str, schema: str) -> DataFrame:
