@@ -50,11 +50,12 @@ class HeatConfig:
     names_as_of: dt.date = dt.date(2025, 6, 15)
     top_k: int = 10
     fixed_point_scale: int = 10000
-    # Largest lookup table we broadcast without a second thought; larger ones
-    # are joined by shuffle.
-    lookup_max_rows: int = 1_000_000
-    # Largest daily-weather table broadcast to the per-building join.
-    weather_broadcast_max_rows: int = 5_000_000
+    # Largest lookup table (names, codes, year bands) that is broadcast, about
+    # 50 bytes a row, so at most some 25 MB; larger ones are joined by shuffle.
+    lookup_max_rows: int = 500_000
+    # Largest daily-weather table (station, day, mean; about 30 bytes a row)
+    # broadcast to the per-building join; beyond it the join is salted.
+    weather_broadcast_max_rows: int = 2_000_000
     # Salt buckets used to spread a station's buildings when weather is too
     # large to broadcast.
     salt_buckets: int = 64
