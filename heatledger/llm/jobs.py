@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatledger.llm import byte_bpe, host_rules, url_filter, vector_search
+from heatledger.llm import (byte_bpe, host_rules, main_text, passage_classifier, url_filter, vector_search,
+                            web_archive)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +47,22 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     pages = table(spark, folder, "pages")
     return url_filter.judged(pages.select("page_id", "url"), url_filter.word_counts(pages, "html")).select(
         "page_id", "host", "path", "rule", "verdict", "score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; a third of the ids is never learnt from."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    net = passage_classifier.trained(documents, table(spark, folder, "labels"))
+    held_out = F.coalesce(~passage_classifier.learnable("doc_id"), F.lit(False))
+    return passage_classifier.scored(documents, net).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from the web archive that was written of them."""
+    return web_archive.records(web_archive.archived(table(spark, folder, "pages")))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every page."""
+    return main_text.extracted(table(spark, folder, "pages").select("page_id", "url", "html"))
