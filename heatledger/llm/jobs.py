@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatledger.llm import (byte_bpe, host_rules, main_text, passage_classifier, url_filter, vector_search,
-                            web_archive)
+from heatledger.llm import (byte_bpe, host_rules, main_text, packing, passage_classifier, url_filter,
+                            vector_search, web_archive)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +66,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every page."""
     return main_text.extracted(table(spark, folder, "pages").select("page_id", "url", "html"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every token of every document lies in sequences of 4096 tokens."""
+    return packing.packed(table(spark, folder, "documents").select("doc_id", "text"),
+                          vocabulary("word_bpe_49k.json"), keep_ids=False)
