@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heatledger.llm import near_duplicates as duplicates
 from heatledger.llm import (byte_bpe, host_rules, main_text, packing, passage_classifier, url_filter,
                             vector_search, web_archive)
 
@@ -72,3 +73,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every token of every document lies in sequences of 4096 tokens."""
     return packing.packed(table(spark, folder, "documents").select("doc_id", "text"),
                           vocabulary("word_bpe_49k.json"), keep_ids=False)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to, by shingles of four words."""
+    return duplicates.classified(table(spark, folder, "documents").select("doc_id", "text"), size=4).select(
+        "doc_id", "n_shingles", "component_id", "kept")
