@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from heatledger.llm.automaton import MergeAutomaton
 
@@ -113,8 +114,7 @@ def on_text(df: DataFrame, function: Callable[[str], tuple], fields: list[tuple[
     """
     names = [n for n, _, _ in fields]
     kept = df.select(text, *[c for c in df.columns if c not in (text, *names)])
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema[1:]]
-                       + [f"{n} {sql}" for n, _, sql in fields])
+    schema = StructType([*kept.schema[1:], *StructType.fromDDL(", ".join(f"{n} {sql}" for n, _, sql in fields))])
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

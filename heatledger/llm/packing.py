@@ -18,6 +18,7 @@ import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from heatledger.llm.byte_bpe import WordCache, byte_characters
@@ -139,8 +140,7 @@ def packed(df: DataFrame, vocabulary: str, end_id: int = 2, text: str = "text",
     """
     own = [c for c in df.columns if c != text and c not in {n for n, _, _ in FIELDS}]
     rows = df.select(text, *own)
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[1:])
-    schema = ", ".join([*([kept] if own else []), *(f"{n} {sql}" for n, _, sql in FIELDS)])
+    schema = StructType([*rows.schema[1:], *StructType.fromDDL(", ".join(f"{n} {sql}" for n, _, sql in FIELDS))])
     spec = df.sparkSession.sparkContext.broadcast(open(vocabulary, encoding="utf-8").read())
     end = array("I", [end_id]).tobytes()
 
