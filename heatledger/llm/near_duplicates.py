@@ -1,13 +1,15 @@
 """Near duplicates: texts whose word shingles overlap by a given share.
 
-1. Every text becomes a set of hashed shingles and a signature of 128 universal hash
-   minima.  Texts with equal sets form one class, of which one stands for all.
-2. Signatures are cut into 32 bands.  Texts that agree on a band are candidates; two
-   texts at the threshold of 0.8 miss each other once in 20 million pairs.
+1. Every text becomes a set of hashed shingles.  Texts with equal sets form one class,
+   of which one stands for all.
+2. 128 universal hash minima of each set are cut into 32 bands.  Texts that agree on a
+   band are candidates; two texts at the threshold of 0.8 miss each other once in 20
+   million pairs.
 3. In each band's groups everyone is first compared with the group's smallest id, which
    joins most copies without listing pairs.  Only texts that are still in different
    components are then compared with each other: first with the most similar ones,
-   at last with all.  Signatures sort out pairs; the full sets confirm a link.
+   at last with all.  A signature, the least shingle in each of 1024 bins, sorts out
+   pairs; the full sets confirm a link.
 4. Linked texts are joined to components by large-star and small-star steps.
 """
 
@@ -27,8 +29,9 @@ from heatledger.llm.shared import saved, with_lookup
 
 BANDS, ROWS = 32, 4
 
-#: How far a signature's estimate may lie below the threshold; five standard deviations.
-SLACK = 0.18
+#: Bins of a signature, and how far its estimate may lie below the threshold: five
+#: standard deviations.
+BINS, SLACK = 1024, 0.07
 
 #: Members of a band's group that are compared in one go, and most similar ones tried first.
 BLOCK, FIRST_TRIED = 512, 8
@@ -60,6 +63,15 @@ def shingles(text: str, size: int) -> np.ndarray:
 
 
 def signature(found: np.ndarray) -> np.ndarray:
+    """A byte of the least shingle in each bin; 0 for an empty bin."""
+    marks = np.zeros(BINS, np.uint8)
+    _, least = np.unique(found % np.uint64(BINS), return_index=True)
+    chosen = found[least]
+    marks[chosen % np.uint64(BINS)] = 1 + (chosen >> np.uint64(20)) % np.uint64(255)
+    return marks
+
+
+def minima(found: np.ndarray) -> np.ndarray:
     """The least value of each universal hash over the shingles."""
     least = np.full(BANDS * ROWS, 2 ** 32 - 1, np.uint64)
     for at in range(0, len(found), 256):
@@ -75,9 +87,8 @@ def signed(df: DataFrame, size: int, text: str = "text") -> DataFrame:
         found = shingles(value, size)
         if not len(found):
             return 0, None, None, None
-        least = signature(found)
-        bands = mixed([number, *least.reshape(BANDS, ROWS).T]).view(np.int64)
-        return len(found), xxhash.xxh3_128_hexdigest(found.tobytes()), bands, least.astype(np.uint32).tobytes()
+        bands = mixed([number, *minima(found).reshape(BANDS, ROWS).T]).view(np.int64)
+        return len(found), xxhash.xxh3_128_hexdigest(found.tobytes()), bands, signature(found).tobytes()
 
     return on_text(df, sign, [("n_shingles", pa.int64(), "long"), ("set_key", pa.string(), "string"),
                               ("bands", pa.list_(pa.int64()), "array<bigint>"),
@@ -85,8 +96,9 @@ def signed(df: DataFrame, size: int, text: str = "text") -> DataFrame:
 
 
 def alike(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The share of equal minima, row by row."""
-    return (first == second).mean(axis=1)
+    """The estimated overlap of two sets, row by row: equal bins among those in use."""
+    used = np.count_nonzero(first | second, axis=1)
+    return np.count_nonzero((first == second) & (first > 0), axis=1) / np.maximum(used, 1)
 
 
 def plausible(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
@@ -96,7 +108,7 @@ def plausible(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first, second = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint32).reshape(-1, BANDS * ROWS)
+            first, second = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, BINS)
                              for c in ("_first", "_second"))
             yield batch.select(["a", "b"]).filter(pa.array(alike(first, second) >= least))
 
@@ -138,7 +150,7 @@ def across(members: DataFrame, component: DataFrame, classes: DataFrame, least:
 
     def pairs(table: pa.Table) -> pa.RecordBatch:
         group, side, ids, root, n = (table[c].to_numpy() for c in ("group", "side", "id", "root", "n_shingles"))
-        marks = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(-1, BANDS * ROWS)
+        marks = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, BINS)
         found, step = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 1
         while step < len(ids) and (same := group[step:] == group[:-step]).any():
             one = np.nonzero(same & (root[step:] != root[:-step]) & ((side[step:] != side[:-step]) | (side[step:] == 0)) & (
