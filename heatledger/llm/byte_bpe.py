@@ -34,7 +34,7 @@ def byte_characters() -> dict[str, int]:
 class WordCache(dict):
     """Results of ``encode`` by word; starts anew when it holds ``rows`` words."""
 
-    def __init__(self, encode: Callable[[str], bytes | None], rows: int = 250_000):
+    def __init__(self, encode: Callable[[str], bytes | None], rows: int = 750_000):
         super().__init__()
         self.encode, self.rows = encode, rows
 

@@ -51,7 +51,7 @@ class WordTokenizer:
         self.tokenizer.no_padding()
         self.bytes = {b: c for c, b in byte_characters().items()}
         self.pieces = WordCache(self._piece)
-        self.words = WordCache(self._word)
+        self.words = WordCache(self._word, 1_500_000)
 
     def _piece(self, piece: str) -> bytes:
         spelled = "".join(map(self.bytes.__getitem__, piece.encode()))
@@ -60,6 +60,8 @@ class WordTokenizer:
     def _word(self, word: str) -> bytes:
         if not word:
             return b""
+        if max(word) < "İ" and word.isalpha():
+            return self._piece(word.lower())
         if max(word) < "İ" and "<|" not in word:
             return b"".join(map(self.pieces.__getitem__, WORDS.findall(word.lower())))
         return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
