@@ -155,13 +155,12 @@ def weather_hour_coverage(weather: DataFrame, cfg: HeatConfig = DEFAULT_CONFIG)
     """Per station and local day: stored hours, hours with a reading, expected and missing hours.
 
     Gaps bias a daily mean toward the hours that are present; this finds them.
-    A local day has 23, 24 or 25 hours; the repeated autumn hour shares one key,
-    so a 25-hour day can hold at most 24 stored hours.
+    A local day has 23 or 24 distinct hours: the repeated autumn hour shares one key.
     """
     agg = weather.groupBy("station", "day").agg(
         F.count(F.lit(1)).alias("stored_hours"),
         F.count("temp_c").alias("reading_hours"))
-    expected = hours_in_local_day(F.col("day"), cfg.timezone)
+    expected = F.least(hours_in_local_day(F.col("day"), cfg.timezone), F.lit(24))
     return agg.select("station", "day", "stored_hours", "reading_hours",
                       expected.alias("expected_hours"),
                       F.greatest(expected - F.col("stored_hours"), F.lit(0)).alias("missing_hours"))

@@ -126,7 +126,7 @@ def run_checks(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
 
 def raise_on_errors(report: DataFrame) -> None:
     """Fail when an error-severity check found violations; warnings never fail."""
-    bad = report.filter(F.col("status") == "error").select("check_name").limit(20).collect()
+    bad = report.filter(F.col("status") == "error").select("check_name").collect()
     if bad:
         raise CheckFailed("data checks failed: " + ", ".join(r.check_name for r in bad))
 

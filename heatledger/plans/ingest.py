@@ -54,7 +54,7 @@ def register_ingest(register_text: DataFrame, wh: Warehouse) -> DataFrame:
 
     Returns the raw register table.  A second run finds rows and skips the load.
     """
-    if wh.exists(RAW_REGISTER) and not wh.read(RAW_REGISTER).isEmpty():
+    if wh.completed(RAW_REGISTER) and not wh.read(RAW_REGISTER).isEmpty():
         return wh.read(RAW_REGISTER)
     # Parsed once and kept for the two writes; lost blocks are recomputed from the source.
     parsed = parse_register(register_text).persist()
@@ -89,9 +89,8 @@ def _append_keys(batch: DataFrame, wh: Warehouse, name: str, keys: list[str],
     try:
         target = _target_for(batch, wh, name)
         new = append_new(batch, target, keys + ["month"])
-        # Series tables grow with time, not with the register: a month of
-        # hourly readings is small, so each month is written as one file.
-        wh.append(new.select(*columns, "month").repartition("month"), name, partition_by=["month"])
+        # Gathers each month's rows into few files, and splits a month that is large.
+        wh.append(new.select(*columns, "month").hint("rebalance", "month"), name, partition_by=["month"])
     finally:
         batch.unpersist()
 
@@ -122,11 +121,19 @@ def report_payload_errors(status: DataFrame, wh: Warehouse) -> None:
     wh.append(errors.withColumn("reported_at", F.current_timestamp()), PAYLOAD_ERRORS)
 
 
+def _append_rejections(rejected: DataFrame, wh: Warehouse, name: str, keys: list[str]) -> None:
+    """Record rejected entries that were not reported before."""
+    if wh.exists(name):
+        rejected = rejected.join(wh.read(name).select(*keys), keys, "left_anti")
+    wh.append(rejected, name)
+
+
 def report_rejected_entries(entries: DataFrame, feed: str, wh: Warehouse) -> None:
-    """Record entries dropped for a timestamp that is not a whole JSON number."""
+    """Record, once each, entries dropped for a timestamp that is no whole JSON number or out of range."""
     bad = (entries.filter(~F.col("ts_ok")).select(F.lit(feed).alias("feed"), "payload_seq", "pos")
            .distinct())
-    wh.append(bad.withColumn("reason", F.lit("timestamp")), REJECTED_ENTRIES)
+    _append_rejections(bad.withColumn("reason", F.lit("timestamp")), wh, REJECTED_ENTRIES,
+                       ["feed", "payload_seq", "pos"])
 
 
 def weather_ingest(payloads: DataFrame, wh: Warehouse) -> DataFrame:
@@ -190,7 +197,7 @@ def price_fixed_point_load(payloads: DataFrame, wh: Warehouse, area: str = "ee",
     rej = (e.filter(F.col("reason").isNotNull())
            .select(F.lit("price").alias("feed"), "payload_seq",
                    F.col("pos").cast("int").alias("position"), "reason").distinct())
-    wh.append(rej, FIXED_REJECTIONS)
+    _append_rejections(rej, wh, FIXED_REJECTIONS, ["feed", "payload_seq", "position"])
     return _fixed_point_load(e.filter(F.col("reason").isNull()), wh, FIXED_PRICES,
                              ["epoch", "price_e4"])
 
@@ -202,7 +209,7 @@ def grid_fixed_point_load(payloads: DataFrame, wh: Warehouse,
     rej = (e.filter(F.col("reason").isNotNull())
            .select(F.lit("grid").alias("feed"), "payload_seq",
                    F.col("pos").cast("int").alias("position"), "reason").distinct())
-    wh.append(rej, FIXED_REJECTIONS)
+    _append_rejections(rej, wh, FIXED_REJECTIONS, ["feed", "payload_seq", "position"])
     return _fixed_point_load(e.filter(F.col("reason").isNull()), wh, FIXED_GRID,
                              ["epoch", "production_e4", "consumption_e4"])
 

@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -39,6 +40,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._schemas: dict[str, StructType] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "run") -> "Warehouse":
@@ -61,8 +63,17 @@ class Warehouse:
         except AnalysisException:
             return False
 
+    def completed(self, name: str) -> bool:
+        """True when the last write of the table ended and left its commit marker."""
+        marker = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/_SUCCESS")
+        return marker.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(marker)
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The stored table; one that was only written without rows so far is empty."""
+        reader = self.spark.read
+        if name in self._schemas:
+            reader = reader.schema(self._schemas[name])
+        return reader.parquet(self.path(name))
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Replace the table with ``df`` and return it read back from storage.
@@ -84,6 +95,7 @@ class Warehouse:
         return self.write(df, f"{layer}/{name}")
 
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
+        self._schemas[name] = df.schema
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -91,6 +103,7 @@ class Warehouse:
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
         """Replace only the partitions present in ``df`` (dynamic overwrite)."""
+        self._schemas[name] = df.schema
         (df.write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(*partition_by)

@@ -19,7 +19,7 @@ from heatledger.functions.columns import (
     json_is_whole_number,
 )
 
-WEATHER_BODY = "hourly STRUCT<time: ARRAY<STRING>, temperature_2m: ARRAY<DOUBLE>>"
+WEATHER_BODY = "hourly STRUCT<time: ARRAY<STRING>, temperature_2m: ARRAY<VARIANT>>"
 GRID_BODY = ("success VARIANT, data STRUCT<real: ARRAY<STRUCT<timestamp: VARIANT, "
              "consumption: VARIANT, production: VARIANT>>>")
 
@@ -29,7 +29,16 @@ def price_body_schema(area: str = "ee") -> str:
             f"price: VARIANT>>>")
 
 
-_LOCAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}"
+_LOCAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]"
+
+# Seconds since 1970 of the last instant a timestamp can hold with a four-digit year.
+_LAST_EPOCH = 253_402_300_799
+
+
+def epoch_is_valid(v: Column) -> Column:
+    """Whether a JSON value is a whole number of seconds within the range of timestamps."""
+    seconds = F.try_variant_get(v, "$", "bigint")
+    return F.coalesce(json_is_whole_number(v) & seconds.between(-_LAST_EPOCH, _LAST_EPOCH), F.lit(False))
 
 
 def round_json_number(v: Column, places: int, precision: int) -> Column:
@@ -67,8 +76,7 @@ def weather_entries(payloads: DataFrame) -> DataFrame:
         "station",
         F.when(ok, F.substring(t, 1, 10).try_cast("date")).alias("day"),
         F.when(ok, F.substring(t, 12, 2).try_cast("smallint")).alias("hour"),
-        F.bround(F.get(F.col("temps"), F.col("pos")).try_cast("decimal(38,18)"), 1)
-         .try_cast("decimal(4,1)").alias("temp_c"),
+        round_json_number(F.get(F.col("temps"), F.col("pos")), 1, 4).alias("temp_c"),
         "payload_seq",
         "pos",
     ).filter(F.col("day").isNotNull() & F.col("hour").isNotNull())
@@ -78,8 +86,8 @@ def weather_status(payloads: DataFrame) -> DataFrame:
     """feed, payload_seq, status (ok / error / empty) and entries of weather payloads."""
     j = payloads.select("payload_seq", F.from_json("body", WEATHER_BODY).alias("j"))
     h = F.col("j.hourly")
-    n = F.least(F.coalesce(F.size("j.hourly.time"), F.lit(0)),
-                F.coalesce(F.size("j.hourly.temperature_2m"), F.lit(0)))
+    n = F.least(F.coalesce(F.array_size("j.hourly.time"), F.lit(0)),
+                F.coalesce(F.array_size("j.hourly.temperature_2m"), F.lit(0)))
     status = F.when(h.isNull(), "error").when(n == 0, "empty").otherwise("ok")
     return j.select(F.lit("weather").alias("feed"), "payload_seq", status.alias("status"),
                     F.when(h.isNull(), 0).otherwise(n).cast("int").alias("entries"))
@@ -114,7 +122,7 @@ def decode_prices(payloads: DataFrame, area: str = "ee") -> DataFrame:
     even; a missing or null price gives NULL.
     """
     e = price_entries(payloads, area).filter("success")
-    ts_ok = json_is_whole_number(F.col("timestamp"))
+    ts_ok = epoch_is_valid(F.col("timestamp"))
     return e.select(
         "payload_seq", "pos",
         F.when(ts_ok, F.timestamp_seconds(F.try_variant_get("timestamp", "$", "bigint"))).alias("ts"),
@@ -129,7 +137,7 @@ def decode_consumption(payloads: DataFrame) -> DataFrame:
     Columns: payload_seq, pos, ts, consumption_mwh (2 places, half to even), ts_ok.
     """
     e = grid_entries(payloads).filter("success")
-    ts_ok = json_is_whole_number(F.col("timestamp"))
+    ts_ok = epoch_is_valid(F.col("timestamp"))
     return e.select(
         "payload_seq", "pos",
         F.when(ts_ok, F.timestamp_seconds(F.try_variant_get("timestamp", "$", "bigint"))).alias("ts"),

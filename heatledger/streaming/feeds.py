@@ -76,14 +76,13 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def _rows_of_days(table: DataFrame, days: DataFrame) -> DataFrame:
-    """Stored rows on the given days; the month partitions of those days are read only.
+    """Stored rows on the given days, read from the months of those days only.
 
-    ``days`` holds distinct calendar days touched by one batch, a set bounded
-    by the calendar (a few hundred per year of data), so it is broadcast.
+    ``days`` holds the distinct calendar days that one batch touches.  Their months
+    become a filter on the partition column, so a batch does not read older history.
     """
-    months = days.select(F.trunc("day", "month").alias("month")).distinct()
-    pruned = table.join(F.broadcast(months), "month", "left_semi")
-    return pruned.join(F.broadcast(days), "day", "left_semi")
+    months = [r[0] for r in days.select(F.trunc("day", "month")).distinct().collect()]
+    return table.filter(F.col("month").isin(months)).join(days, "day", "left_semi")
 
 
 def _read_daily(wh: Warehouse, name: str, columns: list[str]) -> DataFrame:
