@@ -3,7 +3,8 @@
 A job reads ``<folder>/<table>.parquet``, runs one analysis and returns its
 result as a DataFrame.  Jobs whose result is a published table write it into
 a fresh warehouse below the session's checkpoint folder and return the
-table read back from storage.
+table read back from storage.  Loads and builds take ``warehouse``, the folder
+of an earlier run, to continue from its tables instead.
 """
 
 from __future__ import annotations
@@ -107,8 +108,9 @@ class Model:
     def compared(self) -> DataFrame:
         return marts.daily_model_vs_actual(self.daily_heat_loss, self.daily_consumption)
 
-    def warehouse(self, label: str) -> Warehouse:
-        return Warehouse.fresh(self.spark, label)
+    def warehouse(self, label: str, folder: str | None = None) -> Warehouse:
+        """The warehouse in ``folder``, or a new one."""
+        return Warehouse(self.spark, folder) if folder else Warehouse.fresh(self.spark, label)
 
 
 # ------------------------------------------------------------ register
@@ -187,11 +189,17 @@ def rename_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.rename_audit(d.renames, d.municipalities)
 
 
-def municipality_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Type 2 name history from the monthly snapshots, written as a table."""
-    m = Model(spark, folder)
-    return m.warehouse("history").write(history.municipality_history(m.landed.snapshots),
-                                        "dims/municipality_history")
+def municipality_history(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Type 2 name history from the monthly snapshots, written as a table.
+
+    In a warehouse that has the table, only later snapshots are folded in.
+    """
+    snapshots = Model(spark, folder).landed.snapshots
+    wh = Warehouse(spark, warehouse) if warehouse else Warehouse.fresh(spark, "history")
+    name = "dims/municipality_history"
+    if wh.completed(name):
+        return wh.write(history.extended_history(wh.read(name), snapshots), name)
+    return wh.write(history.municipality_history(snapshots), name)
 
 
 def municipality_names_as_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,21 +359,21 @@ def sensitivity_vs_intensity(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.sensitivity_vs_intensity(m.potential, m.sensitivity)
 
 
-def top_saving_municipalities(spark: SparkSession, folder: str) -> DataFrame:
+def top_saving_municipalities(spark: SparkSession, folder: str, k: int | None = None) -> DataFrame:
     m = Model(spark, folder)
-    return dashboard.top_k(m.potential, "saving_eur", m.cfg.top_k,
+    return dashboard.top_k(m.potential, "saving_eur", k or m.cfg.top_k,
                            ["municipality_code", "municipality", "saving_eur"])
 
 
-def top_roi_municipalities(spark: SparkSession, folder: str) -> DataFrame:
+def top_roi_municipalities(spark: SparkSession, folder: str, k: int | None = None) -> DataFrame:
     m = Model(spark, folder)
-    return dashboard.top_k(dashboard.investment_metrics(m.potential), "roi", m.cfg.top_k,
+    return dashboard.top_k(dashboard.investment_metrics(m.potential), "roi", k or m.cfg.top_k,
                            ["municipality_code", "municipality", "roi", "roi_pct"])
 
 
-def top_need_municipalities(spark: SparkSession, folder: str) -> DataFrame:
+def top_need_municipalities(spark: SparkSession, folder: str, k: int | None = None) -> DataFrame:
     m = Model(spark, folder)
-    return dashboard.top_k(dashboard.priority_scores(m.potential), "need_score", m.cfg.top_k,
+    return dashboard.top_k(dashboard.priority_scores(m.potential), "need_score", k or m.cfg.top_k,
                            ["municipality_code", "municipality", "need_score", "priority"])
 
 
@@ -405,29 +413,35 @@ def mart_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ end to end
 
-def heat_model_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest into a fresh warehouse, rebuild every table and return the renovation ranking."""
-    m = Model(spark, folder)
-    wh = m.warehouse("build")
+def heat_model_build(spark: SparkSession, folder: str, warehouse: str | None = None,
+                     as_of: dt.date | None = None) -> DataFrame:
+    """Ingest, rebuild every table for the year before ``as_of`` and return the renovation ranking."""
+    m = Model(spark, folder, as_of=as_of)
+    wh = m.warehouse("build", warehouse)
     raw = build.load_raw(m.landed, wh, m.cfg)
     return build.heat_model_build(raw, m.landed, wh, m.as_of, m.cfg)["renovation_potential"]
 
 
-def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """Build, then run the 60 checks; writes the report, then fails on an error-severity failure."""
-    m = Model(spark, folder)
-    wh = m.warehouse("quality")
+def quality_suite(spark: SparkSession, folder: str, warehouse: str | None = None,
+                  as_of: dt.date | None = None, report_only: bool = False) -> DataFrame:
+    """Build, then run the 60 checks and write the report.
+
+    Fails on an error-severity failure unless ``report_only``.
+    """
+    m = Model(spark, folder, as_of=as_of)
+    wh = m.warehouse("quality", warehouse)
     raw = build.load_raw(m.landed, wh, m.cfg)
     tables = dict(build.heat_model_build(raw, m.landed, wh, m.as_of, m.cfg))
     tables["register"] = raw.register
     tables["weather_stations"] = m.landed.stations
-    return build.quality_suite(tables, wh)
+    return build.quality_suite(tables, wh, report_only)
 
 
-def daily_run(spark: SparkSession, folder: str) -> DataFrame:
+def daily_run(spark: SparkSession, folder: str, warehouse: str | None = None,
+              as_of: dt.date | None = None, report_only: bool = False) -> DataFrame:
     """Four ingests, the model build and the check suite; returns the check report."""
-    m = Model(spark, folder)
-    return build.daily_run(m.landed, m.warehouse("daily-run"), m.as_of, cfg=m.cfg)
+    m = Model(spark, folder, as_of=as_of)
+    return build.daily_run(m.landed, m.warehouse("daily-run", warehouse), m.as_of, report_only, m.cfg)
 
 
 # ------------------------------------------------------------ streams

@@ -68,6 +68,28 @@ def apply_snapshot(history: DataFrame, snapshot: DataFrame, snapshot_date: dt.da
     return out.withColumn("is_current", F.col("valid_to").isNull())
 
 
+def extended_history(history: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Fold every snapshot later than the last change in ``history`` into it.
+
+    The current versions count as one more snapshot, taken on the day of the last change,
+    so any number of new snapshots takes one pass.  Snapshots folded in before
+    changed nothing since that day and change nothing again.
+    """
+    last = history.agg(F.greatest(F.max("valid_from"), F.max("valid_to"))).first()[0]
+    if last is None:
+        return municipality_history(snapshots)
+    columns = ["snapshot_date", "municipality_code", "municipality"]
+    current = history.filter("is_current").select("municipality_code", "municipality",
+                                                  F.col("valid_from").alias("_since"))
+    seen = current.withColumn("snapshot_date", F.lit(last)).select(*columns)
+    later = snapshots.filter(F.col("snapshot_date") > F.lit(last)).select(*columns)
+    since = F.when(F.col("valid_from") == F.lit(last), F.coalesce("_since", "valid_from")).otherwise(F.col("valid_from"))
+    went_on = (municipality_history(seen.unionByName(later))
+               .join(current, ["municipality_code", "municipality"], "left")
+               .withColumn("valid_from", since).select(*HISTORY_COLUMNS))
+    return history.filter("not is_current").select(*HISTORY_COLUMNS).unionByName(went_on)
+
+
 def names_as_of(history: DataFrame, day: dt.date) -> DataFrame:
     """Versions valid on ``day``: valid_from ≤ day < valid_to (or no valid_to)."""
     d = F.lit(day)

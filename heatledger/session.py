@@ -8,6 +8,7 @@ it.  Only when the session has none (a laptop, a test) do we make one.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -35,7 +36,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 class Warehouse:
-    """A folder of Parquet tables, one sub-folder per layer and table name."""
+    """A folder of Parquet tables, one sub-folder per layer and table name.
+
+    Replacing a table writes a new version beside the old one (``name@time``), and reads
+    take the newest complete version.  A failed rebuild thus costs nothing, and who
+    is reading the old version can finish.  Old versions stay until someone removes them.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -51,6 +57,21 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _has(self, path: str) -> bool:
+        found = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return found.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(found)
+
+    def _newest(self, name: str) -> str:
+        """Folder of the newest complete version of a table, or of its first one."""
+        first = self.path(name)
+        if not self._has(first):
+            return first
+        parent, own = first.rsplit("/", 1)
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(parent)
+        listed = folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(folder)
+        versions = sorted((v for v in (s.getPath().getName() for s in listed) if v.startswith(f"{own}@")), reverse=True)
+        return next((f"{parent}/{v}" for v in versions if self._has(f"{parent}/{v}/_SUCCESS")), first)
+
     def exists(self, name: str) -> bool:
         """True when the table holds committed data files.
 
@@ -58,22 +79,21 @@ class Warehouse:
         which the Parquet reader ignores, so such a table does not count.
         """
         try:
-            self.spark.read.parquet(self.path(name)).schema
+            self.spark.read.parquet(self._newest(name)).schema
             return True
         except AnalysisException:
             return False
 
     def completed(self, name: str) -> bool:
         """True when the last write of the table ended and left its commit marker."""
-        marker = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/_SUCCESS")
-        return marker.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(marker)
+        return self._has(f"{self._newest(name)}/_SUCCESS")
 
     def read(self, name: str) -> DataFrame:
         """The stored table; one that was only written without rows so far is empty."""
         reader = self.spark.read
         if name in self._schemas:
             reader = reader.schema(self._schemas[name])
-        return reader.parquet(self.path(name))
+        return reader.parquet(self._newest(name))
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Replace the table with ``df`` and return it read back from storage.
@@ -81,11 +101,14 @@ class Warehouse:
         Reading back cuts the lineage, so later stages start from files rather
         than re-running the plan that built them.
         """
-        writer = df.write.mode("overwrite")
+        target = self.path(name)
+        if self._has(target):
+            target += f"@{time.time_ns():020d}"
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.read(name)
+        writer.parquet(target)
+        return self.spark.read.parquet(target)
 
     def publish(self, df: DataFrame, layer: str, name: str, as_view: bool = False) -> DataFrame:
         """Publish a result in its layer: a temporary view, or a replaced table read back."""
