@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -132,7 +133,8 @@ def across(members: DataFrame, component: DataFrame, classes: DataFrame, least:
            tried: int | None) -> DataFrame:
     """Pairs of a band's group that lie in different components and have similar signatures.
 
-    Large groups are compared block by block, so no task holds a whole group.  With
+    Large groups are compared block by block, so no task holds a whole group.  Two texts
+    that share several bands are compared in the first of these only.  With
     ``tried``, each text is only paired with that many of the most similar ones of a block.
     """
     placed = saved(with_lookup(members.select("id", "band"), component, ["id"])
@@ -145,16 +147,20 @@ def across(members: DataFrame, component: DataFrame, classes: DataFrame, least:
             .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
             .withColumn("group", F.xxhash64("band", F.least("_own", "_other"), F.greatest("_own", "_other")))
             .withColumn("side", F.when(F.col("_own") == F.col("_other"), 0).when(F.col("_own") < F.col("_other"), 1).otherwise(2))
-            .join(classes.select("id", "n_shingles", "signature"), "id")
-            .select("group", "side", "id", "root", "n_shingles", "signature"))
+            .join(classes.select("id", "n_shingles", "bands", "signature"), "id")
+            .select("group", "side", "id", "root", "n_shingles", "band", "bands", "signature"))
 
     def pairs(table: pa.Table) -> pa.RecordBatch:
-        group, side, ids, root, n = (table[c].to_numpy() for c in ("group", "side", "id", "root", "n_shingles"))
+        group, side, ids, root, n, band = (
+            table[c].to_numpy() for c in ("group", "side", "id", "root", "n_shingles", "band"))
+        bands = pc.list_flatten(table["bands"]).to_numpy().reshape(-1, BANDS)
         marks = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, BINS)
         found, step = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 1
         while step < len(ids) and (same := group[step:] == group[:-step]).any():
             one = np.nonzero(same & (root[step:] != root[:-step]) & ((side[step:] != side[:-step]) | (side[step:] == 0)) & (
                 100 * np.minimum(n[step:], n[:-step]) >= percent * np.maximum(n[step:], n[:-step])))[0]
+            first = (bands[one] == bands[one + step]).argmax(axis=1)
+            one = one[bands[one, first] == band[one]]
             share = alike(marks[one], marks[one + step])
             keep = share >= least
             found.append((one[keep], one[keep] + step, share[keep]))
@@ -186,7 +192,7 @@ def across(members: DataFrame, component: DataFrame, classes: DataFrame, least:
             yield pairs(held)
 
     return (rows.repartition("group").sortWithinPartitions("group")
-            .mapInArrow(compare, "a long, b long").distinct())
+            .mapInArrow(compare, "a long, b long"))
 
 
 def classified(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
