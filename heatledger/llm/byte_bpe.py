@@ -11,6 +11,7 @@ import hashlib
 import json
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -93,15 +94,10 @@ class ByteBpe:
         return b"".join(map(self.labels.__getitem__, memoryview(ids).cast("I"))).decode("utf-8", "replace")
 
 
-_compiled: dict[str, ByteBpe] = {}
-
-
+@lru_cache(maxsize=4)
 def compiled(spec: str) -> ByteBpe:
     """The vocabulary compiled once in this process."""
-    key = hashlib.sha256(spec.encode()).hexdigest()
-    if key not in _compiled:
-        _compiled[key] = ByteBpe(spec)
-    return _compiled[key]
+    return ByteBpe(spec)
 
 
 def on_text(df: DataFrame, function: Callable[[str], tuple], fields: list[tuple[str, pa.DataType, str]],
