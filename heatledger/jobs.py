@@ -35,7 +35,7 @@ from heatledger.sources.register import (
     rejected_register,
     typed_register,
 )
-from heatledger.sources.tables import read_landed
+from heatledger.sources.tables import Landed
 from heatledger.streaming import feeds as streams
 
 
@@ -43,12 +43,12 @@ class Model:
     """The model's tables derived lazily from one folder of landed tables."""
 
     def __init__(self, spark: SparkSession, folder: str, cfg: HeatConfig = DEFAULT_CONFIG,
-                 as_of: dt.date | None = None):
+                 as_of: dt.date | None = None, register_csv: str | None = None):
         self.spark = spark
         self.folder = folder
         self.cfg = cfg
         self.as_of = as_of or cfg.as_of
-        self.landed = read_landed(spark, folder)
+        self.landed = Landed(spark, folder, register_csv)
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -115,10 +115,14 @@ class Model:
 
 # ------------------------------------------------------------ register
 
-def register_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the register once into the typed raw table, quarantining bad lines."""
-    m = Model(spark, folder)
-    wh = m.warehouse("register-ingest")
+def register_ingest(spark: SparkSession, folder: str, warehouse: str | None = None,
+                    register_csv: str | None = None) -> DataFrame:
+    """Load the register once into the typed raw table, quarantining bad lines.
+
+    ``register_csv`` is the path of a CSV extract to load instead of the folder's table.
+    """
+    m = Model(spark, folder, register_csv=register_csv)
+    wh = m.warehouse("register-ingest", warehouse)
     return ingest.register_ingest(m.landed.register, wh).select(
         "building_id", "build_year", "area_m2", "municipality", "energy_label", "loaded_at")
 
@@ -438,9 +442,10 @@ def quality_suite(spark: SparkSession, folder: str, warehouse: str | None = None
 
 
 def daily_run(spark: SparkSession, folder: str, warehouse: str | None = None,
-              as_of: dt.date | None = None, report_only: bool = False) -> DataFrame:
+              as_of: dt.date | None = None, report_only: bool = False,
+              register_csv: str | None = None) -> DataFrame:
     """Four ingests, the model build and the check suite; returns the check report."""
-    m = Model(spark, folder, as_of=as_of)
+    m = Model(spark, folder, as_of=as_of, register_csv=register_csv)
     return build.daily_run(m.landed, m.warehouse("daily-run", warehouse), m.as_of, report_only, m.cfg)
 
 

@@ -37,14 +37,14 @@ def raw_weather(entries: DataFrame) -> DataFrame:
 
 
 def raw_prices(entries: DataFrame) -> DataFrame:
-    """One price per instant from decoded price entries with a valid timestamp."""
-    return (first_arrival(entries.filter("ts_ok"), ["ts"])
+    """One price per instant from the good ones of decoded price entries."""
+    return (first_arrival(entries.filter("reason is null"), ["ts"])
             .select("ts", "price_eur_mwh"))
 
 
 def raw_consumption(entries: DataFrame) -> DataFrame:
     """One consumption value per instant from decoded grid entries."""
-    return (first_arrival(entries.filter("ts_ok"), ["ts"])
+    return (first_arrival(entries.filter("reason is null"), ["ts"])
             .select("ts", "consumption_mwh"))
 
 

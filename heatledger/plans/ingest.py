@@ -25,7 +25,7 @@ from heatledger.sources.payloads import (
     price_status,
     strict_grid_entries,
     strict_price_entries,
-    weather_entries,
+    weather_readings,
     weather_status,
 )
 from heatledger.sources.register import parse_register
@@ -129,17 +129,21 @@ def _append_rejections(rejected: DataFrame, wh: Warehouse, name: str, keys: list
 
 
 def report_rejected_entries(entries: DataFrame, feed: str, wh: Warehouse) -> None:
-    """Record, once each, entries dropped for a timestamp that is no whole JSON number or out of range."""
-    bad = (entries.filter(~F.col("ts_ok")).select(F.lit(feed).alias("feed"), "payload_seq", "pos")
-           .distinct())
-    _append_rejections(bad.withColumn("reason", F.lit("timestamp")), wh, REJECTED_ENTRIES,
-                       ["feed", "payload_seq", "pos"])
+    """Record, once each, entries refused for an unreadable time or value, with the field's name."""
+    bad = (entries.filter("reason is not null")
+           .select(F.lit(feed).alias("feed"), "payload_seq", "pos", "reason").distinct())
+    _append_rejections(bad, wh, REJECTED_ENTRIES, ["feed", "payload_seq", "pos"])
 
 
 def weather_ingest(payloads: DataFrame, wh: Warehouse) -> DataFrame:
-    """Decode weather payloads into the hourly raw weather table; report error payloads."""
+    """Decode weather payloads into the hourly raw weather table; report errors and rejected readings."""
     report_payload_errors(weather_status(payloads), wh)
-    append_weather(weather_entries(payloads), wh)
+    readings = weather_readings(payloads).persist()
+    try:
+        report_rejected_entries(readings, "weather", wh)
+        append_weather(readings.filter("reason is null"), wh)
+    finally:
+        readings.unpersist()
     return wh.read(RAW_WEATHER).select(*WEATHER_COLUMNS)
 
 

@@ -31,6 +31,8 @@ def price_body_schema(area: str = "ee") -> str:
 
 _LOCAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]"
 
+_NUMBER_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 # Seconds since 1970 of the last instant a timestamp can hold with a four-digit year.
 _LAST_EPOCH = 253_402_300_799
 
@@ -42,12 +44,28 @@ def epoch_is_valid(v: Column) -> Column:
 
 
 def round_json_number(v: Column, places: int, precision: int) -> Column:
-    """Round a JSON number (or numeric string) half to even on its shortest decimal text."""
-    as_double = F.try_variant_get(v, "$", "double")
+    """Round a JSON number (or numeric string) half to even on its shortest decimal text.
+
+    Anything else, such as ``true``, ``"85.3d"`` or a number too large for the
+    precision, gives NULL.
+    """
+    kind = F.schema_of_variant(v)
+    spelled = (kind != "STRING") | F.try_variant_get(v, "$", "string").rlike(_NUMBER_TEXT)
+    as_double = F.when((kind != "BOOLEAN") & spelled, F.try_variant_get(v, "$", "double"))
     exact = as_double.try_cast("decimal(38,18)")
     return F.bround(exact, places).try_cast(f"decimal({precision},{places})")
 
 
+def refusal(time_ok: Column, time_name: str, v: Column, value: Column, value_name: str) -> Column:
+    """The field an entry is refused for, or NULL for a good entry.
+
+    An entry needs a readable time.  Its value may be missing or null, but one that
+    is there must be readable: stored as NULL, it would keep later good values out.
+    """
+    present = F.coalesce(F.schema_of_variant(v) != "VOID", F.lit(False))
+    return F.when(~time_ok, time_name).when(present & value.isNull(), value_name)
+
+
 def _success(v: Column) -> Column:
     return F.coalesce(
         (F.schema_of_variant(v) == "BOOLEAN") & F.try_variant_get(v, "$", "boolean"),
@@ -56,12 +74,13 @@ def _success(v: Column) -> Column:
 
 # ---------------------------------------------------------------- weather
 
-def weather_entries(payloads: DataFrame) -> DataFrame:
-    """Hourly readings of weather payloads: station, day, hour, temp_c, payload_seq, pos.
+def weather_readings(payloads: DataFrame) -> DataFrame:
+    """Hourly readings of weather payloads: station, day, hour, temp_c, payload_seq, pos, reason.
 
     ``time[i]`` pairs with ``temperature_2m[i]`` for i below the shorter length.
     Times are local wall-clock text and are not converted.  Readings are rounded
-    to one decimal, half to even; a JSON null stays NULL.
+    to one decimal, half to even; a JSON null stays NULL.  ``reason`` names the
+    field that cannot be read and is NULL for good readings.
     """
     j = payloads.select("payload_seq", "station",
                         F.from_json("body", WEATHER_BODY).alias("j"))
@@ -70,16 +89,23 @@ def weather_entries(payloads: DataFrame) -> DataFrame:
     e = j.select("payload_seq", "station", temps.alias("temps"),
                  F.posexplode(times).alias("pos", "time"))
     e = e.filter(F.col("pos") < F.size("temps"))
-    t = F.col("time")
-    ok = t.rlike(_LOCAL_TIME)
+    t, v = F.col("time"), F.get(F.col("temps"), F.col("pos"))
+    day = F.when(t.rlike(_LOCAL_TIME), F.substring(t, 1, 10).try_cast("date"))
+    temp = round_json_number(v, 1, 4)
     return e.select(
         "station",
-        F.when(ok, F.substring(t, 1, 10).try_cast("date")).alias("day"),
-        F.when(ok, F.substring(t, 12, 2).try_cast("smallint")).alias("hour"),
-        round_json_number(F.get(F.col("temps"), F.col("pos")), 1, 4).alias("temp_c"),
+        day.alias("day"),
+        F.when(day.isNotNull(), F.substring(t, 12, 2).try_cast("smallint")).alias("hour"),
+        temp.alias("temp_c"),
         "payload_seq",
         "pos",
-    ).filter(F.col("day").isNotNull() & F.col("hour").isNotNull())
+        refusal(day.isNotNull(), "time", v, temp, "temperature_2m").alias("reason"),
+    )
+
+
+def weather_entries(payloads: DataFrame) -> DataFrame:
+    """The good readings of ``weather_readings``."""
+    return weather_readings(payloads).filter("reason is null").drop("reason")
 
 
 def weather_status(payloads: DataFrame) -> DataFrame:
@@ -115,35 +141,34 @@ def grid_entries(payloads: DataFrame) -> DataFrame:
 
 
 def decode_prices(payloads: DataFrame, area: str = "ee") -> DataFrame:
-    """Price entries of successful payloads: payload_seq, pos, ts, price_eur_mwh, ts_ok.
+    """Price entries of successful payloads: payload_seq, pos, ts, price_eur_mwh, reason.
 
-    ``ts_ok`` is false when the timestamp is not a JSON number with zero fraction;
-    such an entry is rejected on its own.  Prices are rounded to 2 places half to
-    even; a missing or null price gives NULL.
+    Prices are rounded to 2 places half to even; a missing or null price gives NULL.
+    ``reason`` is NULL for good entries.  It is ``timestamp`` when that is not a JSON
+    number with zero fraction and ``price`` when that is no number below 10,000; such
+    an entry is rejected on its own.
     """
-    e = price_entries(payloads, area).filter("success")
+    return _decoded(price_entries(payloads, area), "price", "price_eur_mwh", 6)
+
+
+def _decoded(entries: DataFrame, field: str, name: str, precision: int) -> DataFrame:
     ts_ok = epoch_is_valid(F.col("timestamp"))
-    return e.select(
+    value = round_json_number(F.col(field), 2, precision)
+    return entries.filter("success").select(
         "payload_seq", "pos",
         F.when(ts_ok, F.timestamp_seconds(F.try_variant_get("timestamp", "$", "bigint"))).alias("ts"),
-        round_json_number(F.col("price"), 2, 6).alias("price_eur_mwh"),
-        ts_ok.alias("ts_ok"),
+        value.alias(name),
+        refusal(ts_ok, "timestamp", F.col(field), value, field).alias("reason"),
     )
 
 
 def decode_consumption(payloads: DataFrame) -> DataFrame:
     """Measured consumption entries of successful grid payloads.
 
-    Columns: payload_seq, pos, ts, consumption_mwh (2 places, half to even), ts_ok.
+    Columns: payload_seq, pos, ts, consumption_mwh (2 places, half to even) and
+    ``reason``, as for prices.
     """
-    e = grid_entries(payloads).filter("success")
-    ts_ok = epoch_is_valid(F.col("timestamp"))
-    return e.select(
-        "payload_seq", "pos",
-        F.when(ts_ok, F.timestamp_seconds(F.try_variant_get("timestamp", "$", "bigint"))).alias("ts"),
-        round_json_number(F.col("consumption"), 2, 8).alias("consumption_mwh"),
-        ts_ok.alias("ts_ok"),
-    )
+    return _decoded(grid_entries(payloads), "consumption", "consumption_mwh", 8)
 
 
 def series_status(payloads: DataFrame, feed: str, schema: str, array: str) -> DataFrame:

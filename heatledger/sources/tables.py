@@ -2,23 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
-TABLE_NAMES = (
-    "building_register",
-    "weather_payloads",
-    "price_payloads",
-    "grid_payloads",
-    "municipalities",
-    "municipality_renames",
-    "uvalue_bands",
-    "station_map",
-    "weather_stations",
-    "municipality_snapshots",
-)
-
+from heatledger.sources.register import RAW_TEXT_COLUMNS, read_register_csv
 
 # Declared schemas of the landed tables; every table is read with its schema
 # rather than whatever the files happen to carry.
@@ -38,20 +24,42 @@ TABLE_SCHEMAS = {
 }
 
 
-@dataclass
 class Landed:
-    """The raw inputs of the pipeline as lazy DataFrames."""
+    """The raw inputs in one folder.
+
+    Each table is opened when it is first asked for, so a job needs only the tables
+    it uses.  With ``register_csv`` the register comes from that extract instead.
+    """
 
-    register: DataFrame
-    weather_payloads: DataFrame
-    price_payloads: DataFrame
-    grid_payloads: DataFrame
-    municipalities: DataFrame
-    renames: DataFrame
-    bands: DataFrame
-    station_map: DataFrame
-    stations: DataFrame
-    snapshots: DataFrame
+    # Attribute -> stored table.
+    TABLES = {
+        "register": "building_register",
+        "weather_payloads": "weather_payloads",
+        "price_payloads": "price_payloads",
+        "grid_payloads": "grid_payloads",
+        "municipalities": "municipalities",
+        "renames": "municipality_renames",
+        "bands": "uvalue_bands",
+        "station_map": "station_map",
+        "stations": "weather_stations",
+        "snapshots": "municipality_snapshots",
+    }
+
+    def __init__(self, spark: SparkSession, folder: str, register_csv: str | None = None):
+        self._spark, self._folder = spark, folder
+        if register_csv:
+            self.register = read_register_csv(spark, register_csv)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in self.TABLES:
+            raise AttributeError(name)
+        table = read_table(self._spark, self._folder, self.TABLES[name])
+        if name == "register":
+            table = table.select(*RAW_TEXT_COLUMNS)
+        elif name in _PAYLOAD_TABLES:
+            table = spread(table)
+        setattr(self, name, table)
+        return table
 
 
 # Landed feeds whose rows carry expensive JSON parsing; few, large rows each.
@@ -85,24 +93,3 @@ def spread(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= slots:
         return df
     return df.repartition(slots)
-
-
-def read_landed(spark: SparkSession, folder: str) -> Landed:
-    """All landed tables of ``folder``, each stored as ``<name>.parquet``."""
-    t = {n: read_table(spark, folder, n) for n in TABLE_NAMES}
-    t["building_register"] = t["building_register"].select(
-        "building_id", "build_year", "area_m2", "municipality", "energy_label")
-    for n in _PAYLOAD_TABLES:
-        t[n] = spread(t[n])
-    return Landed(
-        register=t["building_register"],
-        weather_payloads=t["weather_payloads"],
-        price_payloads=t["price_payloads"],
-        grid_payloads=t["grid_payloads"],
-        municipalities=t["municipalities"],
-        renames=t["municipality_renames"],
-        bands=t["uvalue_bands"],
-        station_map=t["station_map"],
-        stations=t["weather_stations"],
-        snapshots=t["municipality_snapshots"],
-    )

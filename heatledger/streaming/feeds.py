@@ -110,9 +110,11 @@ def run_weather_stream(spark: SparkSession, folder: str | None, wh: Warehouse,
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        entries = pl.weather_entries(batch).persist()
+        readings = pl.weather_readings(batch).persist()
+        entries = readings.filter("reason is null")
         try:
             ingest.report_payload_errors(pl.weather_status(batch), wh)
+            ingest.report_rejected_entries(readings, "weather", wh)
             ingest.append_weather(entries, wh)
             days = entries.select("day").distinct()
             raw = _rows_of_days(wh.read(ingest.RAW_WEATHER), days)
@@ -124,7 +126,7 @@ def run_weather_stream(spark: SparkSession, folder: str | None, wh: Warehouse,
                 loss = heat.loss_from_envelopes(envelopes, t, as_of, cfg)
                 wh.overwrite_partitions(loss, HEAT_LOSS, ["day"])
         finally:
-            entries.unpersist()
+            readings.unpersist()
             batch.unpersist()
 
     _run(payload_stream(spark, source, WEATHER_PAYLOAD_SCHEMA, files_per_batch), on_batch,
@@ -154,7 +156,7 @@ def _run_series_stream(spark: SparkSession, source: str, wh: Warehouse, cfg: Hea
             ingest.report_payload_errors(status(batch), wh)
             ingest.report_rejected_entries(entries, feed, wh)
             append(entries, wh, cfg)
-            days = (entries.filter("ts_ok")
+            days = (entries.filter("reason is null")
                     .select(local_day(F.col("ts"), cfg.timezone).alias("day")).distinct())
             raw = wh.read(raw_name).withColumn("day", local_day(F.col("ts"), cfg.timezone))
             raw = _rows_of_days(raw, days).drop("day")

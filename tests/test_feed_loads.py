@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from heatledger import jobs
 from heatledger.operators import audits, quality
 from heatledger.plans import ingest
 from heatledger.session import Warehouse
@@ -52,6 +53,30 @@ def test_one_bad_entry_costs_only_itself(spark):
         assert wh.read(ingest.REJECTED_ENTRIES).count() == 1
 
 
+def test_unreadable_values_do_not_keep_later_good_ones_out(spark):
+    """The values are made up: only a missing or null one may be stored as NULL."""
+    wh = Warehouse.fresh(spark, "bad-values")
+    hours = [1735689600 + 3600 * k for k in range(7)]
+    first = price_body(*zip(hours, [True, "85.3d", "abc", 12345.6, None, "85.31", [1]]))
+    later = price_body(*[(t, 1.5) for t in hours])
+    for _ in range(2):
+        stored = ingest.price_ingest(series(spark, first, later), wh).orderBy("ts").collect()
+        assert [r.price_eur_mwh and float(r.price_eur_mwh) for r in stored] == [1.5, 1.5, 1.5, 1.5, None, 85.31, 1.5]
+        refused = wh.read(ingest.REJECTED_ENTRIES).orderBy("pos").collect()
+        assert [(r.pos, r.reason) for r in refused] == [(k, "price") for k in (0, 1, 2, 3, 6)]
+
+
+def test_unreadable_weather_readings_are_reported(spark):
+    """The readings are made up."""
+    wh = Warehouse.fresh(spark, "bad-readings")
+    body = json.dumps({"hourly": {"time": ["2025-01-01T00:00", "2025-01-01T77:00", None, "2025-01-01T03:00", "2025-01-01T04:00"],
+                                  "temperature_2m": [1.5, 2.5, 3.5, "warm", None]}})
+    assert [(r.hour, r.temp_c and float(r.temp_c)) for r in
+            ingest.weather_ingest(weather(spark, body), wh).orderBy("hour").collect()] == [(0, 1.5), (4, None)]
+    assert [(r.pos, r.reason) for r in wh.read(ingest.REJECTED_ENTRIES).orderBy("pos").collect()] == [
+        (1, "time"), (2, "time"), (3, "temperature_2m")]
+
+
 def test_weather_readings_are_decoded_one_by_one(spark):
     body = json.dumps({"hourly": {"time": ["2025-01-01T00:00", "2025-01-01T01:00", "2025-01-01T77:00"],
                                   "temperature_2m": [1.5, "2.5", 3.5]}})
@@ -62,6 +87,16 @@ def test_weather_readings_are_decoded_one_by_one(spark):
     assert pl.weather_status(weather(spark, missing)).first().entries == 0
 
 
+def test_register_is_loaded_from_a_csv_extract(spark, scratch):
+    """The lines are made up; the folder holds no other table."""
+    with open(f"{scratch}/extract.csv", "w", encoding="utf-8") as out:
+        out.write("ehr_kood;omavalitsus_nimetus;esmane_kasutus;suletud_netopind;energia_klass;muu\n"
+                  "1000000001;Tartu linn;1975;85.5;C;x\n1000000002;Tartu linn;19 75;85.5;;y\n1000000003;;;;;\n")
+    rows = jobs.register_ingest(spark, scratch, register_csv=f"{scratch}/extract.csv").orderBy("building_id").collect()
+    assert [(r.building_id, r.build_year, r.municipality) for r in rows] == [
+        ("1000000001", 1975, "Tartu linn"), ("1000000003", None, "")]
+
+
 def test_register_load_without_commit_marker_is_repeated(spark):
     wh = Warehouse.fresh(spark, "partial-register")
     assert not wh.completed(ingest.RAW_REGISTER)
