@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from dataclasses import dataclass
 from functools import cache
 
 import pyarrow as pa
@@ -25,12 +26,23 @@ MARKUP = re.compile(
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
              "span strike strong sub sup time tt u var wbr".split())
 
-#: Elements whose text frames the article, and words that mark such elements in class, id or role.
-FRAMES = set("nav header footer aside form menu dialog button head".split())
-FRAME_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
-    r"nav\w*|menu|breadcrumbs?|header|footer|sidebar|related|share|sharing|social|comments?|disqus|replies|widget|"
-    r"complementary|contentinfo)(?:$|[\s_-])", re.I)
+#: Elements whose text frames the article, and whole names that mark such elements in class, id or role.  Parts of
+#: names do not count: no-sidebar and has-comments stand on wrappers of the article.
+FRAMES = set("nav header footer aside form menu dialog button".split())
+FRAME_NAMES = re.compile(
+    r"(?<!\S)(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
+    r"breadcrumbs?|related|share|sharing|social|comments?|disqus|replies|widget|complementary|contentinfo|"
+    r"(?:(?:site|main|global|top|left|right|primary|secondary)[_-])?(?:nav|navbar|navigation|menu|header|footer|sidebar)|"
+    r"(?:nav|navbar)[_-](?:bar|menu|links)|ads?[_-](?:banner|container|slot|wrapper)|"
+    r"(?:cookies?|consent|privacy)[_-](?:banner|bar|consent|notice|popup)|newsletter[_-](?:form|signup)|"
+    r"(?:related|recommended|sponsored)[_-](?:articles|content|links|posts|stories)|"
+    r"(?:share|sharing|social)[_-](?:bar|buttons|icons|links)|comments?[_-](?:area|form|list|section))(?!\S)", re.I)
+
+#: Elements around the whole page.  Their end tags may be missing, and text in them frames nothing.
+PAGE = {"html", "head", "body"}
+
+#: A form around one of these is wrapped around the page.
+PAGE_PARTS = {"h1", "header", "nav", "footer"}
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 #: What a void element opens is closed at once.
@@ -57,10 +69,24 @@ LABELLED_BLOCKS = [
 ]
 
 
+@dataclass(slots=True)
+class Element:
+    """An open element: whether it frames the article, whether it is one, and its words so far if it frames."""
+
+    tag: str
+    frames: bool
+    article: bool
+    words: int = 0
+
+
 def blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
-    """Text, words, linked words, framed and in_article of every block that has text."""
-    found: list[tuple[str, int, int, bool, bool]] = []
-    opened: list[tuple[str, bool, bool]] = []
+    """Text, words, linked words, framed and in_article of every block that has text.
+
+    No element around an article or main frames anything, unless it stands in an article
+    itself, as comments do; nor does a form that is wrapped around the page.
+    """
+    found: list[tuple[str, int, int, list[Element], bool]] = []
+    opened: list[Element] = []
     texts: list[str] = []
     words = linked = at = 0
     in_link = False
@@ -76,8 +102,10 @@ def blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
     def close() -> None:
         nonlocal words, linked
         if words:
-            found.append((" ".join("".join(texts).split()), words, linked,
-                          any(o[1] for o in opened), any(o[2] for o in opened)))
+            frames = [o for o in opened if o.frames]
+            for frame in frames:
+                frame.words += words
+            found.append((" ".join("".join(texts).split()), words, linked, frames, any(o.article for o in opened)))
         texts.clear()
         words = linked = 0
 
@@ -95,15 +123,23 @@ def blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
             continue
         close()
         if ending:
-            if any(o[0] == tag for o in opened):
-                while opened.pop()[0] != tag:
+            if any(o.tag == tag for o in opened):
+                while opened.pop().tag != tag:
                     pass
-        elif tag not in VOID and tag != "p" and not attributes.endswith("/"):
+        elif tag not in VOID and tag not in PAGE and tag != "p" and not attributes.endswith("/"):
+            inside, article = any(o.article for o in opened), tag in ("article", "main")
+            for around in opened:
+                if article and not inside or tag in PAGE_PARTS and around.tag == "form":
+                    around.frames = False
             named = " ".join(a or b or c for a, b, c in NAMED.findall(attributes))
-            opened.append((tag, tag in FRAMES or bool(FRAME_WORDS.search(named)), tag in ("article", "main")))
+            # the header of an article holds its title
+            frames = tag in FRAMES and not (tag == "header" and inside) or bool(FRAME_NAMES.search(named))
+            opened.append(Element(tag, frames, article))
     text(len(page))
     close()
-    return found
+    total = sum(block[1] for block in found)
+    return [(*block[:3], any(f.frames and not (f.tag == "form" and 2 * f.words >= total) for f in block[3]), block[4])
+            for block in found]
 
 
 def described(found: list[tuple[str, int, int, bool, bool]]) -> list[tuple]:

@@ -165,6 +165,19 @@ def test_main_text_leaves_out_the_frame():
     assert [main_text.main_text(p) for p in ("", "<", "<!-- open", "<a title='>' ")] == [""] * 4
 
 
+@pytest.mark.parametrize("page", [
+    "<body><form action=page.aspx><nav><a href=1>Home</a></nav><article>{}</article></form>",
+    "<body><form action=page.aspx><div>{}</div></form>",
+    "<html><head><meta charset=utf-8><title>T</title><body><article>{}</article>",
+    "<html><head><title>T</title><div>{}</div>",
+    "<body class='has-comments no-sidebar'><div class=site-header-fixed>{}</div>",
+    "<body class=sidebar><div class=widget><main>{}</main></div><div class=sidebar>More of this</div>",
+])
+def test_main_text_keeps_articles_in_any_wrapper(page):
+    text = "Rain fell on the town all night and the river rose above its banks by noon."
+    assert main_text.main_text(page.format(f"<p>{text}<p>{text}")) == f"{text}\n{text}"
+
+
 def test_packing_places_every_token_once(documents):
     rows = packing.packed(documents, vocabulary("word_bpe_49k.json"), length=64, windows=2).collect()
     sequences, texts = defaultdict(list), defaultdict(list)
