@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 
 from heatledger.llm.byte_bpe import on_text
 
-#: Comments, declarations, elements without text, and tags.
+#: Comments, declarations, elements without text, and tags.  A slash closes svg and math at once, but no other element.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|math|iframe|object|select|textarea|title)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    r"|<(script|style|noscript|template|svg|math|iframe|object|select|textarea|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|</?[a-zA-Z][^>]*>", re.S | re.I)
 
 #: Elements that do not end a block.

@@ -178,6 +178,14 @@ def test_main_text_keeps_articles_in_any_wrapper(page):
     assert main_text.main_text(page.format(f"<p>{text}<p>{text}")) == f"{text}\n{text}"
 
 
+@pytest.mark.parametrize("element", [
+    "<svg-icon></svg-icon>", "<object-view>", "<title-bar />", "<svg viewBox='0 0 1 1'/>", "<math/>", "<svg a='>' />",
+    "<svg><path d=M0 /><text>drawn</text></svg>", "<svg\n><title>drawn</title></svg >"])
+def test_main_text_goes_on_after_elements_without_text(element):
+    text = "Rain fell on the town all night and the river rose above its banks by noon."
+    assert main_text.main_text(f"<article><p>{text}</p>{element}<p>{text}</p></article>") == f"{text}\n{text}"
+
+
 def test_packing_places_every_token_once(documents):
     rows = packing.packed(documents, vocabulary("word_bpe_49k.json"), length=64, windows=2).collect()
     sequences, texts = defaultdict(list), defaultdict(list)
