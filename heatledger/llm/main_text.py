@@ -1,8 +1,9 @@
 """The main text of a web page, by classifying its flat text blocks.
 
 A page is read as a flat list of blocks.  A block is described by its own word count
-and link density, those of its neighbours, and the kind of element it stands in; a
-decision tree learnt from a small labelled table tells article text from the rest.
+and link density, those of its neighbours, the kind of element it stands in, and whether
+it lies between prose; a decision tree learnt from a small labelled table tells article
+text from the rest.  In doubt a short line is kept, so that no article loses one.
 """
 
 from __future__ import annotations
@@ -50,23 +51,60 @@ NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 FEATURES = ["words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after",
-            "framed", "in_article"]
+            "framed", "in_article", "between_prose"]
+
+#: Words of a block that counts as prose: not framed, and mostly outside links.
+PROSE_WORDS = 10
+
+#: What separates the links of a menu; a block of nothing else counts as linked.
+SEPARATORS = re.compile(r"[\s!-/:-@\[-`{-~\u00ab\u00b7\u00bb\u2013\u2014\u2022\u2039\u203a]+")
 
 #: Blocks labelled by hand: the features above, and 1 for main text.
 LABELLED_BLOCKS = [
-    (9, 0.0, 0, 0.0, 80, 0.0, 0, 1, 1), (80, 0.0, 9, 0.0, 60, 0.1, 0, 1, 1), (60, 0.1, 80, 0.0, 1, 0.0, 0, 1, 1),
-    (1, 0.0, 60, 0.1, 45, 0.0, 0, 1, 1), (2, 0.0, 1, 0.0, 3, 0.0, 0, 1, 1), (3, 1.0, 50, 0.0, 40, 0.0, 0, 1, 1),
-    (45, 0.0, 1, 0.0, 12, 0.2, 0, 1, 1), (1, 0.0, 1, 1.0, 12, 0.3, 0, 1, 1), (5, 0.0, 1, 1.0, 0, 0.0, 0, 1, 1),
-    (40, 0.0, 60, 0.0, 1, 1.0, 0, 1, 1), (1, 0.0, 40, 0.0, 2, 1.0, 0, 1, 1), (2, 1.0, 1, 1.0, 1, 1.0, 0, 1, 1),
-    (55, 0.0, 30, 0.0, 1, 1.0, 0, 0, 1), (30, 0.2, 2, 1.0, 2, 1.0, 0, 0, 1), (20, 0.0, 70, 0.0, 1, 1.0, 0, 0, 1),
-    (70, 0.0, 1, 1.0, 65, 0.0, 0, 0, 1), (65, 0.1, 70, 0.0, 30, 0.0, 0, 0, 1), (30, 0.0, 65, 0.1, 4, 1.0, 0, 0, 1),
-    (14, 0.0, 40, 0.0, 55, 0.0, 0, 0, 1), (8, 0.0, 2, 1.0, 90, 0.0, 0, 0, 1), (25, 0.0, 8, 0.0, 35, 0.1, 0, 0, 1),
-    (1, 1.0, 0, 0.0, 1, 1.0, 1, 0, 0), (1, 1.0, 1, 1.0, 1, 1.0, 1, 0, 0), (2, 1.0, 1, 1.0, 12, 0.0, 1, 0, 0),
-    (12, 0.0, 1, 1.0, 9, 0.0, 1, 0, 0), (40, 0.0, 1, 1.0, 60, 0.0, 1, 0, 0), (14, 0.1, 70, 0.0, 0, 0.0, 1, 0, 0),
-    (20, 0.0, 50, 0.0, 35, 0.0, 1, 1, 0), (60, 0.0, 80, 0.0, 30, 0.0, 1, 1, 0), (4, 0.0, 60, 0.0, 50, 0.0, 1, 1, 0),
-    (1, 1.0, 0, 0.0, 1, 1.0, 0, 0, 0), (2, 1.0, 1, 1.0, 2, 1.0, 0, 0, 0), (3, 1.0, 40, 0.0, 2, 1.0, 0, 0, 0),
-    (1, 1.0, 1, 1.0, 60, 0.0, 0, 0, 0), (4, 0.8, 70, 0.0, 60, 0.0, 0, 0, 0), (3, 0.0, 60, 0.0, 2, 1.0, 0, 0, 0),
-    (15, 0.9, 3, 1.0, 12, 0.8, 0, 0, 0), (2, 0.0, 1, 1.0, 1, 1.0, 0, 0, 0), (5, 0.0, 2, 1.0, 0, 0.0, 0, 0, 0),
+    # in an article
+    (9, 0.0, 0, 0.0, 80, 0.0, 0, 1, 0, 1), (80, 0.0, 9, 0.0, 60, 0.1, 0, 1, 0, 1),
+    (60, 0.1, 80, 0.0, 1, 0.0, 0, 1, 1, 1), (1, 0.0, 60, 0.1, 45, 0.0, 0, 1, 1, 1),
+    (2, 0.0, 1, 0.0, 3, 0.0, 0, 1, 1, 1), (3, 1.0, 50, 0.0, 40, 0.0, 0, 1, 1, 1),
+    (45, 0.0, 1, 0.0, 12, 0.2, 0, 1, 1, 1), (1, 0.0, 1, 1.0, 12, 0.3, 0, 1, 0, 1),
+    (5, 0.0, 1, 1.0, 0, 0.0, 0, 1, 0, 1), (40, 0.0, 60, 0.0, 1, 1.0, 0, 1, 0, 1),
+    (1, 0.0, 40, 0.0, 2, 1.0, 0, 1, 0, 1), (2, 1.0, 1, 1.0, 1, 1.0, 0, 1, 0, 1),
+    (2, 1.0, 1, 1.0, 2, 1.0, 0, 1, 0, 1), (3, 1.0, 0, 0.0, 2, 1.0, 0, 1, 0, 1),
+    (1, 0.0, 1, 1.0, 1, 1.0, 0, 1, 0, 1), (15, 0.9, 3, 1.0, 12, 0.8, 0, 1, 0, 1),
+    # paragraphs outside of one
+    (55, 0.0, 30, 0.0, 1, 1.0, 0, 0, 0, 1), (30, 0.2, 2, 1.0, 2, 1.0, 0, 0, 0, 1),
+    (20, 0.0, 70, 0.0, 1, 1.0, 0, 0, 0, 1), (70, 0.0, 1, 1.0, 65, 0.0, 0, 0, 0, 1),
+    (65, 0.1, 70, 0.0, 30, 0.0, 0, 0, 1, 1), (30, 0.0, 65, 0.1, 4, 1.0, 0, 0, 0, 1),
+    (14, 0.0, 40, 0.0, 55, 0.0, 0, 0, 1, 1), (8, 0.0, 2, 1.0, 90, 0.0, 0, 0, 0, 1),
+    (25, 0.0, 8, 0.0, 35, 0.1, 0, 0, 0, 1), (12, 0.0, 2, 1.0, 1, 1.0, 0, 0, 0, 1),
+    (8, 0.0, 2, 1.0, 2, 1.0, 0, 0, 0, 1),
+    # headings, short paragraphs and list items outside of one
+    (4, 0.0, 2, 1.0, 90, 0.0, 0, 0, 0, 1), (5, 0.0, 0, 0.0, 3, 0.0, 0, 0, 0, 1),
+    (3, 0.0, 5, 0.0, 70, 0.0, 0, 0, 0, 1), (3, 0.0, 60, 0.0, 50, 0.0, 0, 0, 1, 1),
+    (2, 0.0, 3, 0.0, 2, 0.0, 0, 0, 1, 1), (1, 0.0, 2, 1.0, 1, 1.0, 0, 0, 1, 1),
+    (3, 0.0, 60, 0.0, 2, 1.0, 0, 0, 0, 1), (2, 0.0, 3, 0.0, 1, 1.0, 0, 0, 0, 1),
+    (4, 0.0, 40, 0.0, 0, 0.0, 0, 0, 0, 1), (3, 0.0, 4, 0.0, 3, 0.0, 0, 0, 0, 1),
+    (4, 0.0, 2, 1.0, 3, 0.0, 0, 0, 0, 1), (2, 0.0, 3, 0.0, 1, 1.0, 0, 0, 0, 1),
+    (2, 0.0, 0, 0.0, 0, 0.0, 0, 0, 0, 1), (9, 0.0, 2, 1.0, 0, 0.0, 0, 0, 0, 1),
+    (4, 0.3, 9, 0.1, 3, 0.0, 0, 0, 0, 1), (6, 0.4, 0, 0.0, 20, 0.0, 0, 0, 0, 1),
+    # links between paragraphs
+    (4, 0.8, 70, 0.0, 60, 0.0, 0, 0, 1, 1), (3, 1.0, 40, 0.0, 2, 1.0, 0, 0, 1, 1),
+    (2, 1.0, 3, 1.0, 2, 1.0, 0, 0, 1, 1), (2, 1.0, 2, 1.0, 50, 0.0, 0, 0, 1, 1),
+    (15, 0.9, 3, 1.0, 12, 0.8, 0, 0, 1, 1), (1, 1.0, 4, 0.0, 3, 0.0, 0, 0, 1, 1),
+    # the frame
+    (1, 1.0, 0, 0.0, 1, 1.0, 1, 0, 0, 0), (1, 1.0, 1, 1.0, 1, 1.0, 1, 0, 0, 0),
+    (2, 1.0, 1, 1.0, 12, 0.0, 1, 0, 0, 0), (12, 0.0, 1, 1.0, 9, 0.0, 1, 0, 0, 0),
+    (40, 0.0, 1, 1.0, 60, 0.0, 1, 0, 0, 0), (14, 0.1, 70, 0.0, 0, 0.0, 1, 0, 0, 0),
+    (20, 0.0, 50, 0.0, 35, 0.0, 1, 1, 1, 0), (60, 0.0, 80, 0.0, 30, 0.0, 1, 1, 1, 0),
+    (4, 0.0, 60, 0.0, 50, 0.0, 1, 1, 1, 0), (3, 0.0, 60, 0.0, 50, 0.0, 1, 0, 1, 0),
+    (30, 0.0, 40, 0.0, 20, 0.0, 1, 0, 1, 0), (2, 1.0, 40, 0.0, 30, 0.0, 1, 0, 1, 0),
+    (25, 0.0, 30, 0.0, 10, 0.0, 1, 1, 0, 0), (6, 0.0, 0, 0.0, 5, 0.0, 1, 0, 0, 0),
+    # menus and closing lines that nothing marks as a frame
+    (1, 1.0, 0, 0.0, 1, 1.0, 0, 0, 0, 0), (2, 1.0, 1, 1.0, 2, 1.0, 0, 0, 0, 0),
+    (3, 1.0, 40, 0.0, 2, 1.0, 0, 0, 0, 0), (1, 1.0, 1, 1.0, 60, 0.0, 0, 0, 0, 0),
+    (15, 0.9, 3, 1.0, 12, 0.8, 0, 0, 0, 0), (2, 0.0, 1, 1.0, 1, 1.0, 0, 0, 0, 0),
+    (2, 0.0, 1, 1.0, 1, 1.0, 0, 0, 0, 0), (5, 0.0, 2, 1.0, 0, 0.0, 0, 0, 0, 0),
+    (2, 1.0, 2, 1.0, 0, 0.0, 0, 0, 0, 0), (15, 0.9, 0, 0.0, 12, 0.8, 0, 0, 0, 0),
+    (5, 0.6, 2, 1.0, 3, 1.0, 0, 0, 0, 0), (9, 0.6, 3, 1.0, 2, 1.0, 0, 0, 0, 0),
 ]
 
 
@@ -145,8 +183,13 @@ def blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
 
 def described(found: list[tuple[str, int, int, bool, bool]]) -> list[tuple]:
     """The features of each block, in the order of ``FEATURES``."""
-    own = [(0, 0.0), *((words, linked / words) for _, words, linked, _, _ in found), (0, 0.0)]
-    return [(*own[i + 1], *own[i], *own[i + 2], int(block[3]), int(block[4])) for i, block in enumerate(found)]
+    own = [(0, 0.0), *((words, 1.0 if SEPARATORS.fullmatch(text) else linked / words) for text, words, linked, _, _ in found),
+           (0, 0.0)]
+    prose = [i for i, (_, words, linked, framed, _) in enumerate(found)
+             if words >= PROSE_WORDS and 2 * linked < words and not framed]
+    first, last = (prose[0], prose[-1]) if prose else (len(found), -1)
+    return [(*own[i + 1], *own[i], *own[i + 2], int(block[3]), int(block[4]), int(first < i < last))
+            for i, block in enumerate(found)]
 
 
 def grow(rows: list[tuple], depth: int = 4) -> tuple | int:

@@ -186,6 +186,17 @@ def test_main_text_goes_on_after_elements_without_text(element):
     assert main_text.main_text(f"<article><p>{text}</p>{element}<p>{text}</p></article>") == f"{text}\n{text}"
 
 
+def test_main_text_keeps_short_and_linked_blocks_between_paragraphs():
+    text = "Rain fell on the town all night and the river rose above its banks by noon."
+    links = "<li><a href=1>Town map</a><li><a href=2>River levels</a><li><a href=3>Help</a>"
+    page = f"""<ul><li><a href=1>Home</a><li><a href=2>News</a></ul><div><h1>The flood</h1><p>By Ann<p>{text}<h2>Roads</h2>
+      <p>All closed.<ul><li>North<li>South<li>East</ul><ul>{links}</ul><p>{text}<p>Stay safe.</div>
+      <ul><li><a href=1>Terms</a><li><a href=2>Contact</a></ul>"""
+    assert main_text.main_text(page).split("\n") == [
+        "The flood", "By Ann", text, "Roads", "All closed.", "North", "South", "East", "Town map", "River levels", "Help",
+        text, "Stay safe."]
+
+
 def test_packing_places_every_token_once(documents):
     rows = packing.packed(documents, vocabulary("word_bpe_49k.json"), length=64, windows=2).collect()
     sequences, texts = defaultdict(list), defaultdict(list)
