@@ -4,8 +4,8 @@ Vectors are dealt to shards by their id; each shard builds a KD-tree by median
 splits and keeps the tight bounding box of every node.  A query walks the tree
 best box first and stops once no box can beat its k-th best score so far.  That
 k-th score is carried from shard to shard within a task, and starts from the best
-scores among the block's own queries, so most boxes are never opened when the data
-have structure.  Scores are exact integers.
+scores among some of the vectors searched, so most boxes are never opened when the
+data have structure.  Scores are exact integers.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from heatledger.llm.shared import saved
 
-#: Vectors in a shard, vectors in a leaf, and queries searched together.
-SHARD_ROWS, LEAF_ROWS, BLOCK_QUERIES = 20_000, 256, 2048
+#: Vectors in a shard, vectors in a leaf, queries searched together, and vectors that give the first bounds.
+SHARD_ROWS, LEAF_ROWS, BLOCK_QUERIES, BOUND_ROWS = 20_000, 256, 2048, 2048
 
 #: Sums below this are exact in double precision.
 EXACT = 2.0 ** 53
@@ -99,20 +99,24 @@ class KdTree:
         return found
 
 
-def known_floor(ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
-    """For each query the k-th best score among the other queries of its block."""
-    if len(ids) <= k:
-        return np.full(len(ids), -np.inf)
-    if np.abs(queries).max(initial=0) ** 2 * max(queries.shape[1], 1) >= EXACT:
+def some_rows(shards: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors of up to ``BOUND_ROWS`` rows whose vectors have this length."""
+    rows = shards.filter(F.size("_v") == length).limit(BOUND_ROWS).toPandas()
+    return rows["_id"].to_numpy(np.int64), np.array(rows["_v"].tolist(), np.float64).reshape(len(rows), length)
+
+
+def known_floor(ids: np.ndarray, queries: np.ndarray, row_ids: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
+    """For each query the k-th best score among ``rows`` with other ids, all of them rows that are searched."""
+    if len(rows) < k or np.abs(queries).max(initial=0) * np.abs(rows).max(initial=0) * max(rows.shape[1], 1) >= EXACT:
         return np.full(len(ids), -np.inf)
-    products = queries @ queries.T
-    np.fill_diagonal(products, -np.inf)
+    products = queries @ rows.T
+    products[ids[:, None] == row_ids] = -np.inf
     return np.partition(products, -k, axis=1)[:, -k]
 
 
-def search_block(shards: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
+def search_block(shards: DataFrame, ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int) -> DataFrame:
     """The k best of every task for each query of one block (``query_id, vec_id, score``)."""
-    block = shards.sparkSession.sparkContext.broadcast((ids, queries, known_floor(ids, queries, k)))
+    block = shards.sparkSession.sparkContext.broadcast((ids, queries, floors))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own, vectors, floors = block.value
@@ -152,11 +156,14 @@ def top_inner_products(df: DataFrame, queries: DataFrame, k: int = 5, scale: int
     results = []
     for length, count in lengths.items():
         blocks = -(-count // BLOCK_QUERIES)
+        row_ids, some = some_rows(shards, length)
         for b in range(blocks):
             block = wanted.filter((F.col("_length") == length) & (F.pmod(F.xxhash64("_id"), F.lit(blocks)) == b)).toPandas()
             if len(block):
-                results.append(saved(search_block(shards, block["_id"].to_numpy(), np.stack(
-                    block["_v"].to_numpy()).astype(np.float64).reshape(len(block), length), k), "vector-hits"))
+                ids = block["_id"].to_numpy()
+                vectors = np.stack(block["_v"].to_numpy()).astype(np.float64).reshape(len(block), length)
+                floors = known_floor(ids, vectors, row_ids, some, k)
+                results.append(saved(search_block(shards, ids, vectors, floors, k), "vector-hits"))
     if not results:
         return df.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     hits = results[0]

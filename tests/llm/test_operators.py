@@ -89,6 +89,16 @@ def test_vector_search_equals_brute_force(spark):
     assert vector_search.top_inner_products(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_vector_search_takes_queries_from_another_table(spark):
+    # the queries are far closer to each other than to any row
+    rows = spark.createDataFrame([(k, [k / 100, 1.0]) for k in range(40)], "vec_id long, embedding array<double>")
+    queries = spark.createDataFrame([(k, [50.0 + k, 50.0]) for k in range(30, 50)], "vec_id long, embedding array<double>")
+    found = defaultdict(list)
+    for r in vector_search.top_inner_products(rows, queries, k=3).orderBy("rank").collect():
+        found[r.query_id].append(r.vec_id)
+    assert found == {q: [k for k in range(39, 30, -1) if k != q][:3] for q in range(30, 50)}
+
+
 def test_url_rules_words_and_missing_urls(spark):
     urls = ["http://A.Example.net/en/x?q", "http://example.net/de", "http://b.org/fr/1", "http://cheappills.example.org/a",
             "http://citynews.example.org", "http://example.com/de/1#x", "x", None, "://net", "http://notnet/"]
