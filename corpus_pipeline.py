@@ -7,15 +7,15 @@ but the last return the columns of ``documents``, whatever those are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger.llm import host_rules, near_duplicates, packing, passage_classifier
 from heatledger.llm.jobs import table, vocabulary
-from heatledger.llm.shared import saved, with_lookup
+from heatledger.llm.shared import saved
 
 
-def whole_rows(docs: DataFrame, *needed: str) -> DataFrame:
+def whole_rows(docs: DataFrame, *needed: str | Column) -> DataFrame:
     """The columns a stage works on, with each row kept whole in ``_row``."""
     return docs.select(F.struct("*").alias("_row"), *needed)
 
@@ -33,15 +33,14 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, by shingles of five words."""
-    rows = whole_rows(docs, "doc_id", "text").withColumn("_at", F.monotonically_increasing_id())
-    kept = near_duplicates.classified(rows).filter("kept")
-    # rows that repeat an id and its text are all marked as kept; the first one stays
-    linked = F.when((F.col("n_shingles") > 0), F.col("component_id"))
-    repeated = saved(kept.groupBy(linked.alias("_group")).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
-                     .filter("_n > 1 and _group is not null").select("_group", "_first"), "repeated-rows")
-    return (with_lookup(kept.withColumn("_group", linked), repeated, ["_group"])
-            .filter("_first is null or _at = _first").select("_row.*"))
+    """One document of each group of near copies, by shingles of five words: the first in the order of ids."""
+    rows = whole_rows(docs, F.col("doc_id").alias("_key"), "text")
+    if not docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1 or doc_id is null").isEmpty():
+        # ids that repeat or are missing do not tell documents apart, the rows' numbers do
+        in_order = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+        rows = saved(whole_rows(in_order, F.monotonically_increasing_id().alias("_key")), "numbered-rows").select(
+            "_row", "_key", "_row.text")
+    return near_duplicates.classified(rows, "_key").filter("kept").select("_row.*")
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

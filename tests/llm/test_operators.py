@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from heatledger.llm import (byte_bpe, chat_examples, components, host_rules, main_text, near_duplicates, packing,
                             passage_classifier, url_filter, vector_search, web_archive)
 
@@ -223,6 +224,14 @@ def test_packing_places_every_token_once(documents):
             assert b"".join(ids for _, ids in sorted(texts[key])) == library_ids("word_bpe_49k.json", text).tobytes() + b"\2\0\0\0"
 
 
+def test_pipeline_keeps_unrelated_texts_that_share_an_id(spark):
+    one, two, three = (" ".join(f"{word}{k}" for k in range(60)) for word in ("rain", "road", "roof"))
+    rows = [(1, one, "a"), (1, two, "b"), (1, one, "c"), (2, two, "d"), (None, three, "e"), (None, three, "f"), (3, "", "g")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.one_of_each(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, three), (1, one), (1, two), (3, "")]
+
+
 def test_near_duplicates_and_components(spark, documents):
     found = {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in near_duplicates.classified(documents, size=4).collect()}
     by_id = {i: (c, k) for i, _, c, k in found}
