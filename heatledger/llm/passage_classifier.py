@@ -4,7 +4,7 @@ A document is a bag of passages.  Each passage is encoded by what its characters
 like: shares of character kinds, of pairs of kinds, and of words it has not said before.
 A gated attention network learns from document labels alone which passages count, and
 scores the weighted passage representation.  Learning uses a bounded sample of the
-labelled documents; scoring reads every passage of every document.
+labelled documents, each with all its passages; scoring reads every document whole.
 """
 
 from __future__ import annotations
@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatledger.llm.byte_bpe import on_text
+from heatledger.llm.shared import saved
 
 PASSAGE_BYTES = 1024
 
-#: Labelled documents to learn from, and passages taken from each, spread over its text.
-TRAINING_DOCUMENTS, TRAINING_PASSAGES = 6000, 16
+#: Labelled documents to learn from, and the passages they may have together; long documents make them fewer.
+TRAINING_DOCUMENTS, TRAINING_PASSAGES = 6000, 200_000
 
 
 def character_kinds() -> np.ndarray:
@@ -131,6 +132,9 @@ def trained(df: DataFrame, labels: DataFrame, label: str = "quality", key: str =
             documents: int = TRAINING_DOCUMENTS) -> AttentionNet:
     """A network fitted to at most ``documents`` labelled rows, chosen by a hash of their ids.
 
+    Every row is learnt from whole.  Where the rows have more than ``TRAINING_PASSAGES``
+    passages together, fewer rows are taken, but at least one.
+
     Labels other than 0 and 1, and ids that are NULL or labelled both ways, are not
     used.  Without any label the network gives every text about one half.
     """
@@ -140,11 +144,13 @@ def trained(df: DataFrame, labels: DataFrame, label: str = "quality", key: str =
     rows = df.select(key, text).join(F.broadcast(chosen), key)  # at most ``documents`` rows
 
     def encode(value: str) -> tuple[bytes]:
-        found = passages(value)
-        return (found[np.unique(np.linspace(0, len(found) - 1, TRAINING_PASSAGES).astype(int))].tobytes(),)
+        return (passages(value).tobytes(),)
 
-    sample = (on_text(rows, encode, [("bag", pa.binary(), "binary")], text)
-              .orderBy(F.xxhash64(key), key, "bag").limit(documents).toPandas())
+    bags = saved(on_text(rows, encode, [("bag", pa.binary(), "binary")], text)
+                 .withColumn("_order", F.struct(F.xxhash64(key), key, F.xxhash64("bag"))), "training-passages")
+    sizes = bags.select("_order", F.length("bag").alias("_bytes")).orderBy("_order").limit(documents).toPandas()
+    fitting = int((sizes["_bytes"].astype("int64").cumsum() <= TRAINING_PASSAGES * WIDTH * 4).sum())
+    sample = bags.orderBy("_order").limit(max(fitting, 1)).drop("_order").toPandas()
     if sample.empty:
         return AttentionNet()
     bags = [np.frombuffer(b, np.float32).reshape(-1, WIDTH) for b in sample["bag"]]

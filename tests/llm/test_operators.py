@@ -138,6 +138,16 @@ def test_classifier_learns_and_scores_every_text(spark, documents):
     assert passage_classifier.trained(rows, labels.limit(0)).score("x") == pytest.approx(0.5, abs=0.4)
 
 
+def test_classifier_learns_from_all_passages(spark, monkeypatch):
+    learnt = []
+    monkeypatch.setattr(passage_classifier.AttentionNet, "fit", lambda net, bags, labels: learnt.append(bags) or net)
+    texts = {k: f"word{k} " * 6000 for k in range(6)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    passage_classifier.trained(docs, spark.createDataFrame([(k, k % 2) for k in texts], "doc_id long, quality int"))
+    whole = [passage_classifier.passages(t) for k, t in texts.items() if zlib.crc32(str(k).encode()) % 3 != 1]
+    assert sorted(b.tobytes() for b in learnt[0]) == sorted(b.tobytes() for b in whole)
+
+
 def test_gradients_match_differences():
     draw = np.random.default_rng(1)
     net, x = passage_classifier.AttentionNet(5, 4, 3), draw.normal(size=(7, 5))
