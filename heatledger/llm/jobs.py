@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger.llm import near_duplicates as duplicates
-from heatledger.llm import (byte_bpe, host_rules, main_text, packing, passage_classifier, url_filter,
-                            vector_search, web_archive)
+from heatledger.llm import (byte_bpe, centroids, fill_in_middle, host_rules, main_text, packing, passage_classifier,
+                            repeated_passages, url_filter, vector_search, web_archive)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +79,22 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to, by shingles of four words."""
     return duplicates.classified(table(spark, folder, "documents").select("doc_id", "text"), size=4).select(
         "doc_id", "n_shingles", "component_id", "kept")
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document an earlier one already holds, with a digest of the rest."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_passages.without_repeats(documents).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of it and of the text restored from it."""
+    made = fill_in_middle.transformed(table(spark, folder, "documents").select("doc_id", "text"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("example", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256"))
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector, among 16 found in three rounds."""
+    return centroids.clustered(table(spark, folder, "embeddings").select("vec_id", "embedding"))
