@@ -2,6 +2,9 @@
 
 A passage repeats if ``window`` words in a row also occur in a document with a smaller id.
 
+Of texts that are equal to the letter only the one with the smallest id is looked at; the
+others repeat it as a whole.
+
 1. Every window of words has a phrase of ``PHRASE`` words that only depends on its words:
    the one with the least hash.  A document none of whose phrases occurs in another
    document repeats nothing.
@@ -185,8 +188,12 @@ def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", wind
     """
     counts = [("n_words", pa.int64(), "long"), ("n_removed", pa.int64(), "long"), (text, pa.string(), "string")]
     own = [c for c in df.columns if c not in {n for n, _, _ in counts}]
-    rows = df.select(F.col(key).cast("long").alias("_id"), F.struct(*own).alias("_own"), text)
-    texts = candidates(rows, text, window)
+    rows = df.select(F.col(key).cast("long").alias("_id"), F.struct(*own).alias("_own"), text, F.sha2(text, 256).alias("_digest"))
+    copied = saved(rows.filter("_id is not null").groupBy("_digest").agg(F.min("_id").alias("_first"), F.max("_id").alias("_last"))
+                   .filter("_first < _last").select("_digest", "_first"), "copied-texts")
+    rows = with_lookup(rows, copied, ["_digest"]).select("_id", "_own", text, F.expr("coalesce(_first < _id, false)").alias("_copy"))
+    originals = rows.filter("not _copy").drop("_copy")
+    texts = candidates(originals, text, window)
     total = texts.agg(F.sum(F.size("_phrases"))).first()[0] or 0
     shards = 1 + total * (window - PHRASE) // 2 // SHARD_WORDS
     texts = texts.withColumn("_shard", F.pmod(F.xxhash64("_row"), F.lit(shards)))
@@ -221,6 +228,9 @@ def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", wind
         return len(words), 0, b" ".join(words).decode()
 
     ids = saved(texts.select("_id").distinct(), "candidate-ids")
-    others = on_text(with_lookup(rows, ids, ["_id"], "left_anti").withColumnRenamed(text, "_text"), whole, counts, "_text")
+    others = with_lookup(originals, ids, ["_id"], "left_anti").withColumn("_copy", F.lit(False)).unionByName(rows.filter("_copy"))
+    gone = F.col("_copy") & (F.col("n_words") >= window)
+    others = (on_text(others.withColumnRenamed(text, "_text"), whole, counts, "_text")
+              .withColumns({"n_removed": F.when(gone, F.col("n_words")).otherwise(0), text: F.when(gone, "").otherwise(F.col(text))}))
     columns = ["_own.*", *(f"`{n}`" for n, _, _ in counts)]
     return stream.mapInArrow(locate, schema).select(*columns).unionByName(others.select(*columns))
