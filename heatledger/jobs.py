@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from heatledger.config import DEFAULT_CONFIG, HeatConfig
-from heatledger.operators import audits, dashboard, heat, history, marts, series
+from heatledger.operators import audits, dashboard, heat, history, hourly, marts, renovation, series
 from heatledger.operators.buildings import building_periods as _building_periods
 from heatledger.operators.buildings import clean_buildings as _clean_buildings
 from heatledger.operators.buildings import coded_register
@@ -32,6 +32,7 @@ from heatledger.sources import payloads as pl
 from heatledger.sources.register import (
     accepted_register,
     parse_register,
+    read_register_csv,
     rejected_register,
     typed_register,
 )
@@ -104,6 +105,21 @@ class Model:
     def sensitivity(self) -> DataFrame:
         return marts.weather_sensitivity(self.daily_heat_loss, cfg=self.cfg)
 
+    @cached_property
+    def intensities(self) -> DataFrame:
+        """Buildings with what they lose per square metre in the trailing year."""
+        return renovation.with_intensity(self.buildings, self.landed.station_map, self.daily_temperature, self.as_of, self.cfg)
+
+    @cached_property
+    def station_hours(self) -> DataFrame:
+        return hourly.station_hours(self.weather, self.as_of, self.cfg)
+
+    @cached_property
+    def envelopes(self) -> DataFrame:
+        """One small row per municipality, written once because hourly jobs join it several times."""
+        return self.warehouse("envelopes").write(
+            heat.municipal_envelopes(self.buildings, self.landed.station_map, self.cfg), "steps/envelopes")
+
     @cached_property
     def compared(self) -> DataFrame:
         return marts.daily_model_vs_actual(self.daily_heat_loss, self.daily_consumption)
@@ -127,6 +143,12 @@ def register_ingest(spark: SparkSession, folder: str, warehouse: str | None = No
         "building_id", "build_year", "area_m2", "municipality", "energy_label", "loaded_at")
 
 
+def register_csv_load(spark: SparkSession, path: str, warehouse: str | None = None) -> DataFrame:
+    """Load the register once from its CSV extract at ``path``, line breaks in its texts included."""
+    wh = Warehouse(spark, warehouse) if warehouse else Warehouse.fresh(spark, "register-csv")
+    return ingest.register_ingest(read_register_csv(spark, path), wh)
+
+
 def register_rejections(spark: SparkSession, folder: str) -> DataFrame:
     """Register lines whose year or area text does not parse, with the reason."""
     return rejected_register(Model(spark, folder).landed.register)
@@ -206,6 +228,12 @@ def municipality_history(spark: SparkSession, folder: str, warehouse: str | None
     return wh.write(history.municipality_history(snapshots), name)
 
 
+def municipality_history_update(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Apply each municipality snapshot to the stored name history and log what it changed."""
+    m = Model(spark, folder)
+    return ingest.history_update(m.landed.snapshots, m.warehouse("history-update", warehouse))
+
+
 def municipality_names_as_of(spark: SparkSession, folder: str) -> DataFrame:
     m = Model(spark, folder)
     return history.names_as_of(history.municipality_history(m.landed.snapshots), m.cfg.names_as_of)
@@ -259,6 +287,12 @@ def weather_hour_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return audits.weather_hour_coverage(m.weather, m.cfg)
 
 
+def feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of hours for which the price or consumption series has no value."""
+    m = Model(spark, folder)
+    return audits.feed_gaps(m.prices, m.consumption)
+
+
 def ignored_weather_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return audits.ignored_weather_corrections(Model(spark, folder).weather_entries)
 
@@ -298,6 +332,23 @@ def hourly_heat_loss(spark: SparkSession, folder: str) -> DataFrame:
     return heat.hourly_heat_loss(m.buildings, m.landed.station_map, m.weather, m.as_of, m.cfg)
 
 
+def hourly_priced_heat_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """What each municipality's heat loss costs at the price of its hour, and at the mean price."""
+    m = Model(spark, folder)
+    return hourly.hourly_priced_heat_cost(m.station_hours, m.envelopes, m.prices, m.daily_price, m.cfg)
+
+
+def peak_heat_load(spark: SparkSession, folder: str) -> DataFrame:
+    m = Model(spark, folder)
+    return hourly.peak_heat_load(m.station_hours, m.envelopes)
+
+
+def heating_signature(spark: SparkSession, folder: str) -> DataFrame:
+    """Measured consumption by hour of the day, split into a base load and a part that follows heat loss."""
+    m = Model(spark, folder)
+    return hourly.heating_signature(m.station_hours, m.envelopes, m.consumption, m.cfg)
+
+
 def daily_intensity(spark: SparkSession, folder: str) -> DataFrame:
     m = Model(spark, folder)
     return m.warehouse("marts").write(marts.daily_intensity(m.daily_heat_loss),
@@ -346,6 +397,28 @@ def renovation_scenarios(spark: SparkSession, folder: str) -> DataFrame:
     return marts.renovation_scenarios(m.daily_heat_loss, m.daily_price)
 
 
+def building_renovation_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Buildings ranked by what they lose beyond the target, a work list for each municipality."""
+    m = Model(spark, folder)
+    return renovation.building_renovation_list(m.intensities, m.daily_price, m.warehouse("renovation-list"))
+
+
+def renovation_programme(spark: SparkSession, folder: str) -> DataFrame:
+    """Buildings in the order in which a national budget saves most heat, and which ones it covers."""
+    m = Model(spark, folder)
+    return renovation.renovation_programme(m.intensities, m.daily_price, m.warehouse("programme"), cfg=m.cfg)
+
+
+def renovation_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    m = Model(spark, folder)
+    return renovation.renovation_by_period(m.intensities, m.landed.bands, m.daily_price, m.cfg)
+
+
+def label_vs_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Modelled heat intensity of the buildings in each energy class."""
+    return renovation.label_vs_model(Model(spark, folder).intensities)
+
+
 def investment_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.investment_metrics(Model(spark, folder).potential)
 
@@ -449,6 +522,23 @@ def daily_run(spark: SparkSession, folder: str, warehouse: str | None = None,
     return build.daily_run(m.landed, m.warehouse("daily-run", warehouse), m.as_of, report_only, m.cfg)
 
 
+def daily_run_continued(spark: SparkSession, folder: str, warehouse: str | None = None,
+                        days: tuple[dt.date, ...] = (dt.date(2026, 3, 1), dt.date(2026, 4, 1))) -> DataFrame:
+    """Daily runs on one warehouse, one for each of ``days``, and how the last one moved loss and saving.
+
+    A run takes the payloads that landed since the day of the run before it and before its own
+    (00:00 UTC); the last run also takes all later ones.  Check failures are only reported.
+    """
+    m = Model(spark, folder)
+    wh = m.warehouse("continued-run", warehouse)
+    bounds = [None, *(dt.datetime.combine(d, dt.time(), dt.timezone.utc) for d in days[:-1]), None]
+    potential = []
+    for day, since, before in zip(days, bounds, bounds[1:]):
+        build.daily_run(Landed(spark, folder, since=since, before=before), wh, day, report_only=True, cfg=m.cfg)
+        potential.append(wh.read(build.MARTS["renovation_potential"]))
+    return marts.potential_changes(*potential[-2:])
+
+
 # ------------------------------------------------------------ streams
 
 def weather_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,9 @@ from heatledger.operators.lookups import attach_scalar, bounded_broadcast
 
 MUNI = ["municipality_code", "municipality"]
 
+# Hours of a series that are looked through for gaps together, about a year.
+_GAP_SPAN = 8760
+
 
 def duplicate_building_ids(accepted: DataFrame) -> DataFrame:
     """Ids held more than once: copies (rows) and versions (distinct contents, NULL = NULL).
@@ -185,3 +188,22 @@ def ignored_weather_corrections(entries: DataFrame) -> DataFrame:
                               "payload_seq", "pos").agg(F.lit(1).alias("_one")))
     return (distinct.groupBy(*key, "stored_temp_c", "later_temp_c")
             .agg(F.count(F.lit(1)).alias("arrivals")))
+
+
+def feed_gaps(prices: DataFrame, consumption: DataFrame) -> DataFrame:
+    """Runs of UTC hours without a value between a feed's first and last hour with one.
+
+    Each stretch of ``_GAP_SPAN`` hours looks for gaps by itself and is told the last covered hour
+    before it, so a long series needs no task that holds all of it.
+    """
+    hour = F.floor(F.unix_seconds("ts") / 3600)
+    covered = (prices.filter("price_eur_mwh is not null").select(F.lit("price").alias("feed"), hour.alias("_hour"))
+               .unionAll(consumption.filter("consumption_mwh is not null").select(F.lit("grid"), hour)).distinct()
+               .withColumn("_span", F.floor(F.col("_hour") / _GAP_SPAN)))
+    before = (covered.groupBy("feed", "_span").agg(F.max("_hour").alias("_last"))
+              .select("feed", "_span", F.lag("_last").over(Window.partitionBy("feed").orderBy("_span")).alias("_last")))
+    previous = F.coalesce(F.lag("_hour").over(Window.partitionBy("feed", "_span").orderBy("_hour")), "_last")
+    start = lambda h: F.timestamp_seconds(h * 3600)
+    return (covered.join(before, ["feed", "_span"]).withColumn("_previous", previous).filter("_hour > _previous + 1")
+            .select("feed", start(F.col("_previous") + 1).alias("gap_start"), start(F.col("_hour")).alias("gap_end"),
+                    (F.col("_hour") - F.col("_previous") - 1).alias("missing_hours")))

@@ -86,6 +86,13 @@ def coded_register(accepted: DataFrame, renames: DataFrame, municipalities: Data
     return attach_codes(df, municipalities, cfg=cfg)
 
 
+def year_periods(bands: DataFrame, cfg: HeatConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``_year, period, u_value`` for every year that a band covers."""
+    years = (bands.select(F.explode(F.sequence("year_min", "year_max")).alias("_year"),
+                          "period", F.col("u_value").cast("decimal(3,2)").alias("u_value")))
+    return bounded_broadcast(years, cfg.lookup_max_rows)
+
+
 def building_periods(buildings: DataFrame, bands: DataFrame,
                      cfg: HeatConfig = DEFAULT_CONFIG) -> DataFrame:
     """Attach the construction period and U-value of the band containing build_year.
@@ -94,9 +101,7 @@ def building_periods(buildings: DataFrame, bands: DataFrame,
     equi-join on the year rather than a range (nested-loop) join.  The
     expansion is bounded by the span of years the bands cover.
     """
-    years = (bands.select(F.explode(F.sequence("year_min", "year_max")).alias("_year"),
-                          "period", F.col("u_value").cast("decimal(3,2)").alias("u_value")))
-    years = bounded_broadcast(years, cfg.lookup_max_rows)
+    years = year_periods(bands, cfg)
     b = buildings.select("building_id", "build_year")
     return (b.join(years, b["build_year"] == years["_year"], "left")
              .select("building_id", "build_year", "period", "u_value"))

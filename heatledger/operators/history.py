@@ -68,6 +68,19 @@ def apply_snapshot(history: DataFrame, snapshot: DataFrame, snapshot_date: dt.da
     return out.withColumn("is_current", F.col("valid_to").isNull())
 
 
+def snapshot_changes(history: DataFrame, snapshot: DataFrame, snapshot_date: dt.date) -> DataFrame:
+    """What a later snapshot changes: one row for each code that is new, returned, renamed or vanished."""
+    latest = history.groupBy("municipality_code").agg(
+        F.max_by(F.struct("municipality", "is_current"), "valid_from").alias("_latest"))
+    snap = snapshot.select("municipality_code", F.col("municipality").alias("new_name")).distinct()
+    old, current = F.col("_latest.municipality"), F.coalesce(F.col("_latest.is_current"), F.lit(False))
+    change = (F.when(old.isNull(), "new").when(F.col("new_name").isNull() & current, "vanished")
+              .when(F.col("new_name").isNotNull() & ~current, "returned").when(F.col("new_name") != old, "renamed"))
+    return (latest.join(snap, "municipality_code", "full_outer")
+            .select(F.lit(snapshot_date).alias("snapshot_date"), "municipality_code", change.alias("change"), old.alias("old_name"), "new_name")
+            .filter("change is not null"))
+
+
 def extended_history(history: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Fold every snapshot later than the last change in ``history`` into it.
 

@@ -67,6 +67,13 @@ def renovation_potential(daily_loss: DataFrame, daily_prices: DataFrame,
         round_half_up(S / n, 2, 10).alias("mean_price_eur_mwh"))
 
 
+def potential_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Loss and saving of each municipality in two versions of the renovation mart, side by side."""
+    old = before.select(*MUNI, F.col("loss_kwh").alias("previous_loss_kwh"), F.col("saving_eur").alias("previous_saving_eur"))
+    return (old.join(after.select(*MUNI, "loss_kwh", "saving_eur"), MUNI, "full_outer")
+            .select(*MUNI, "previous_loss_kwh", "loss_kwh", "previous_saving_eur", "saving_eur"))
+
+
 def renovation_scenarios(daily_loss: DataFrame, daily_prices: DataFrame,
                          targets: tuple = (50, 75, 100, 125)) -> DataFrame:
     """Yearly saving per municipality at several target intensities, in one pass.

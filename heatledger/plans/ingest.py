@@ -11,11 +11,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatledger.config import DEFAULT_CONFIG, HeatConfig
 from heatledger.functions.columns import local_day
+from heatledger.operators import history
 from heatledger.operators.series import append_new, first_arrival, raw_consumption, raw_prices, raw_weather
 from heatledger.session import Warehouse
 from heatledger.sources.payloads import (
@@ -37,6 +40,8 @@ RAW_PRICES = "raw/prices"
 RAW_CONSUMPTION = "raw/consumption"
 PAYLOAD_ERRORS = "raw/payload_errors"
 REJECTED_ENTRIES = "raw/rejected_entries"
+NAME_HISTORY = "dims/municipality_history"
+NAME_CHANGES = "dims/municipality_changes"
 FIXED_PRICES = "raw/price_fixed_point"
 FIXED_GRID = "raw/grid_fixed_point"
 FIXED_REJECTIONS = "raw/fixed_point_rejections"
@@ -71,6 +76,33 @@ def register_ingest(register_text: DataFrame, wh: Warehouse) -> DataFrame:
         parsed.unpersist()
 
 
+def history_update(snapshots: DataFrame, wh: Warehouse) -> DataFrame:
+    """Apply snapshots one by one, oldest first, to the stored name history; log what each changed.
+
+    The history is written after every snapshot.  In a warehouse that has one, only snapshots
+    after its last change are applied.  Returns the whole log.
+    """
+    stored = wh.completed(NAME_HISTORY)
+    last = wh.read(NAME_HISTORY).agg(F.greatest(F.max("valid_from"), F.max("valid_to"))).first()[0] if stored else None
+    later = snapshots if last is None else snapshots.filter(F.col("snapshot_date") > F.lit(last))
+    # One date per snapshot.
+    for day in sorted(r[0] for r in later.select("snapshot_date").distinct().collect()):
+        snapshot = later.filter(F.col("snapshot_date") == F.lit(day))
+        known = wh.read(NAME_HISTORY) if wh.completed(NAME_HISTORY) else None
+        if known is None:
+            wh.write(history.municipality_history(snapshot), NAME_HISTORY)
+            continue
+        # A snapshot that is applied again after a failure replaces its part of the log.
+        wh.overwrite_partitions(history.snapshot_changes(known, snapshot, day), NAME_CHANGES, ["snapshot_date"])
+        wh.write(history.apply_snapshot(known, snapshot, day), NAME_HISTORY)
+    if not wh.completed(NAME_HISTORY):
+        wh.write(history.municipality_history(snapshots), NAME_HISTORY)
+    if not wh.exists(NAME_CHANGES):
+        none = history.snapshot_changes(wh.read(NAME_HISTORY), snapshots, dt.date.min).limit(0)
+        wh.overwrite_partitions(none, NAME_CHANGES, ["snapshot_date"])
+    return wh.read(NAME_CHANGES).select("snapshot_date", "municipality_code", "change", "old_name", "new_name")
+
+
 def _target_for(batch: DataFrame, wh: Warehouse, name: str) -> DataFrame | None:
     """The stored rows of the months ``batch`` touches, or None for a new table."""
     if not wh.exists(name):

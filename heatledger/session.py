@@ -110,13 +110,6 @@ class Warehouse:
         writer.parquet(target)
         return self.spark.read.parquet(target)
 
-    def publish(self, df: DataFrame, layer: str, name: str, as_view: bool = False) -> DataFrame:
-        """Publish a result in its layer: a temporary view, or a replaced table read back."""
-        if as_view:
-            df.createOrReplaceTempView(f"{layer}_{name}")
-            return df
-        return self.write(df, f"{layer}/{name}")
-
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
         self._schemas[name] = df.schema
         writer = df.write.mode("append")

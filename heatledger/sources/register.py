@@ -7,9 +7,8 @@ load, so one bad line never blocks the rest of the extract.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from heatledger.functions.columns import strip_whitespace
 
@@ -28,27 +27,46 @@ _YEAR_TEXT = r"^[+-]?[0-9]+$"
 _AREA_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
-def read_register_csv(spark: SparkSession, path: str, sep: str = ";",
-                      multi_line: bool = False) -> DataFrame:
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """``file, record``: every record of CSV files, line breaks within quotes included.
+
+    Files are split across tasks at any line.  A line with an odd number of quotes opens or
+    closes a field that goes on in other lines, so the number of such lines before a line
+    tells whether it starts a record.  They are counted per split first; no task reads more than
+    its split.  Quotes within a field must be doubled and the field quoted, as CSV writers do.
+    The first record of each file, its header, has ``is_header``.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = (spark.read.option("lineSep", "\n").text(path)
+             .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("at"), (quotes % 2).alias("odd")))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (lines.groupBy("file", "block").agg(F.sum("odd").alias("_odd"))
+              .select("file", "block", F.coalesce(F.sum("_odd").over(earlier), F.lit(0)).alias("_before")))
+    above = Window.partitionBy("file", "block").orderBy("at")
+    lines = (lines.withColumn("_above", F.sum("odd").over(above.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("odd"))
+             .withColumn("is_header", (F.col("block") == 0) & (F.row_number().over(above) == 1))
+             .join(splits, ["file", "block"]).withColumn("_before", F.col("_before") + F.col("_above")))
+    alone = (F.col("odd") == 0) & (F.col("_before") % 2 == 0)
+    parts = F.array_sort(F.collect_list(F.struct("block", "at", "value")))
+    joined = (lines.filter(~alone).groupBy("file", F.floor(F.col("_before") / 2).alias("_number"))
+              .agg(F.array_join(F.transform(parts, lambda p: p["value"]), "\n").alias("value"), F.bool_or("is_header").alias("is_header")))
+    columns = ["file", F.regexp_replace("value", r"\r\z", "").alias("record"), "is_header"]
+    return lines.filter(alone).select(*columns).unionByName(joined.select(*columns)).filter("record <> ''")
+
+
+def read_register_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """Read the register extract (UTF-8, header, ``;``-separated) as text.
 
-    Every column is read as a string with an explicit schema; columns are
-    picked by header name and other columns are ignored.  A CSV has no NULL,
-    so empty fields, quoted or not, come back as empty strings (Spark's reader
-    would turn them into NULL).  ``multi_line`` is opt-in because it stops
-    Spark from splitting a file across tasks.
+    Columns are picked by header name, in whatever order they stand, and others are ignored.
+    Text arrives unchanged, with outer spaces and line breaks.  A CSV has no NULL, so
+    empty fields, quoted or not, are empty strings (Spark's reader would make them NULL).
     """
-    header = (spark.read.option("header", True).option("sep", sep)
-              .csv(path).columns)
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
-    df = (spark.read.schema(schema)
-          .option("header", True).option("sep", sep)
-          .option("quote", '"').option("escape", '"')
-          .option("multiLine", multi_line)
-          .option("encoding", "UTF-8")
-          .csv(path))
-    return df.select([F.coalesce(F.col(src), F.lit("")).alias(dst)
-                      for src, dst in REGISTER_CSV_COLUMNS.items()])
+    options = {"sep": sep, "quote": '"', "escape": '"', "multiLine": "true"}
+    header = [c.lstrip("\ufeff") for c in spark.read.options(header=True, sep=sep, quote='"', escape='"').csv(path).columns]
+    schema = ", ".join(f"`{c.replace('`', '``')}` STRING" for c in header)
+    fields = csv_records(spark, path).filter("not is_header").select(F.from_csv("record", schema, options).alias("r"))
+    return fields.select([F.coalesce(F.col(f"r.`{src}`"), F.lit("")).alias(dst) for src, dst in REGISTER_CSV_COLUMNS.items()])
 
 
 def _typed_columns():

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heatledger.sources.register import RAW_TEXT_COLUMNS, read_register_csv
 
@@ -29,6 +32,7 @@ class Landed:
 
     Each table is opened when it is first asked for, so a job needs only the tables
     it uses.  With ``register_csv`` the register comes from that extract instead.
+    ``since`` and ``before`` leave only payloads that landed from and before these instants.
     """
 
     # Attribute -> stored table.
@@ -45,8 +49,9 @@ class Landed:
         "snapshots": "municipality_snapshots",
     }
 
-    def __init__(self, spark: SparkSession, folder: str, register_csv: str | None = None):
-        self._spark, self._folder = spark, folder
+    def __init__(self, spark: SparkSession, folder: str, register_csv: str | None = None,
+                 since: dt.datetime | None = None, before: dt.datetime | None = None):
+        self._spark, self._folder, self._since, self._before = spark, folder, since, before
         if register_csv:
             self.register = read_register_csv(spark, register_csv)
 
@@ -57,10 +62,16 @@ class Landed:
         if name == "register":
             table = table.select(*RAW_TEXT_COLUMNS)
         elif name in _PAYLOAD_TABLES:
-            table = spread(table)
+            table = spread(self._landed_in_time(table))
         setattr(self, name, table)
         return table
 
+    def _landed_in_time(self, payloads: DataFrame) -> DataFrame:
+        landed = F.col("requested_at" if "requested_at" in payloads.columns else "fetched_at")
+        if self._since:
+            payloads = payloads.filter(landed >= F.lit(self._since))
+        return payloads.filter(landed < F.lit(self._before)) if self._before else payloads
+
 
 # Landed feeds whose rows carry expensive JSON parsing; few, large rows each.
 _PAYLOAD_TABLES = ("weather_payloads", "price_payloads", "grid_payloads")
