@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -218,6 +219,53 @@ def test_main_text_keeps_short_and_linked_blocks_between_paragraphs():
         text, "Stay safe."]
 
 
+@pytest.mark.parametrize("name", ["reader-comments", "comment-thread", "ad-unit", "cookie-message", "site-notice", "sidebar-right",
+                                  "readerComments", "AdSlot", "site-footer"])
+def test_main_text_leaves_out_frames_by_words_in_their_names(name):
+    text = "Rain fell on the town all night and the river rose above its banks by noon."
+    frame = f"<div class='x {name}'><p>{text}<p>{text}</div>"
+    for page in (f"<article><p>{text}{frame}</article>", f"<article><p>{text}</article>{frame}", f"<div><p>{text}<p>{text}<p>{text}</div>{frame}"):
+        assert main_text.main_text(page) == "\n".join([text] * page.split(frame)[0].count(text))
+
+
+def test_main_text_keeps_all_links_of_an_article():
+    links = "<li><a href=1>Town map</a><li><a href=2>Help</a>"
+    for article in (f"<p>All roads are closed until noon, so please use these two pages instead.<ul>{links}</ul>", links,
+                    f"<h1>Links</h1>{links}<p>End", f"<p>One{links}<p>Two<p>End"):
+        page = f"<ul>{links}</ul><article>{article}</article><ul>{links}</ul>"
+        whole = re.sub(r"\s+", " ", re.sub("<.*?>", " ", article)).strip()
+        assert main_text.main_text(page).replace("\n", " ") == whole
+
+
+def test_main_text_beside_an_article_is_frame():
+    text = "Rain fell on the town all night and the river rose above its banks by noon."
+    assert main_text.main_text(f"<p>{text} Before.<article><p>{text}</article><p>{text} After.") == text
+
+
+def test_neighbours_decide_about_short_lines():
+    menu, text = "<li><a href=1>Terms</a><li><a href=2>Press</a>", "Rain fell on the town all night and the river rose above its banks by noon."
+    # the same line between links, and before a paragraph
+    page = f"<ul>{menu}</ul><p>Town News 2024<p>{text}<p>{text}<ul>{menu}</ul><p>Town News 2024<ul>{menu}</ul>"
+    assert main_text.main_text(page) == f"Town News 2024\n{text}\n{text}"
+    rows, own = main_text.labelled_blocks(), [0, 1, 6]
+    right = lambda tree, rows: sum(main_text.decided(tree, r[:-1]) == r[-1] for r in rows)
+    blind = [tuple(v if k in own or k == len(r) - 1 else 0 for k, v in enumerate(r)) for r in rows]
+    assert right(main_text.grow(rows), rows) > right(main_text.grow(blind), blind)
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<div>", "<nav><h1>", "<form>", "<b x='>", "<!", "<svg ", "</div>", "&amp"])
+def test_broken_pages_take_time_in_proportion(piece):
+    start = time.process_time()
+    main_text.main_text(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 10  # about one second; a search from every tag would take hours
+
+
+def test_hosts_with_one_document_get_the_mean_rate(spark):
+    rows = [(k, PROSE[k % 6] + " #" * (20 if k % 10 < 3 else 0), f"host{k}") for k in range(200)]
+    judged = host_rules.judged(host_rules.measured(spark.createDataFrame(rows, "doc_id int, text string, source string"))).collect()
+    assert all(r.kept and r.host_rate == pytest.approx(0.3, abs=0.01) for r in judged)
+
+
 def test_packing_places_every_token_once(documents):
     rows = packing.packed(documents, vocabulary("word_bpe_49k.json"), length=64, windows=2).collect()
     sequences, texts = defaultdict(list), defaultdict(list)
