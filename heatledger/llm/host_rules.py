@@ -68,16 +68,21 @@ def failed_rules() -> Column:
 def host_rates(df: DataFrame) -> DataFrame:
     """One row per ``_host``: documents, those failing a rule, and the shrunk rate.
 
-    The prior is the beta distribution with the mean and variance of the hosts'
-    own rates.  With one host, or hosts that all agree, every rate is the mean.
+    The prior is the beta distribution whose counts would vary as much between hosts as
+    theirs do (the method of moments).  Chance alone makes the rates of small hosts differ,
+    so only what exceeds it counts.  Where nothing does, every rate is the mean.
     """
     failed = F.col("base_failed") | (F.col("failed_rules") > 0)
     hosts = saved(df.groupBy("_host").agg(F.count(F.lit(1)).alias("n_docs"),
                                           F.sum(failed.cast("long")).alias("n_failed")), "host-failures")
-    rate = F.col("n_failed") / F.col("n_docs")
-    mean, variance = hosts.agg(F.sum("n_failed") / F.sum("n_docs"), F.var_samp(rate)).first() or (0.0, 0.0)
-    mean, variance = mean or 0.0, variance or 0.0
-    strength = min(max(mean * (1 - mean) / variance - 1, 1.0), 1e6) if variance else 1e6
+    n, failures = F.col("n_docs").cast("double"), F.col("n_failed")
+    hosts_seen, docs, squares, mean = hosts.agg(F.count(F.lit(1)), F.sum(n), F.sum(n * n), F.sum(failures) / F.sum(n)).first()
+    alike = 0.0  # correlation of two documents of one host
+    if mean and mean < 1:
+        spread = hosts.agg(F.sum(n * (failures / n - mean) ** 2)).first()[0] / (mean * (1 - mean))
+        informative = docs - squares / docs - (hosts_seen - 1)
+        alike = (spread - (hosts_seen - 1)) / informative if informative > 1e-9 * docs else 0.0
+    strength, mean = min(max(1 / alike - 1, 1.0), 1e6) if alike > 0 else 1e6, mean or 0.0
     return hosts.withColumn("host_rate", (F.col("n_failed") + mean * strength) / (F.col("n_docs") + strength))
 
 
