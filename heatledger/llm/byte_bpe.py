@@ -33,18 +33,20 @@ def byte_characters() -> dict[str, int]:
 
 
 class WordCache(dict):
-    """Results of ``encode`` by word; starts anew when it holds ``rows`` words."""
+    """Results of ``encode`` by word; starts anew when words and results take some ``size`` bytes."""
 
-    def __init__(self, encode: Callable[[str], bytes | None], rows: int = 750_000):
+    def __init__(self, encode: Callable[[str], bytes | None], size: int = 48_000_000):
         super().__init__()
-        self.encode, self.rows = encode, rows
+        self.encode, self.size, self.held = encode, size, 0
 
     def __missing__(self, word: str) -> bytes | None:
-        if len(self) >= self.rows:
-            self.clear()
         found = self.encode(word)
         if len(word) < 64:
+            if self.held >= self.size:
+                self.clear()
+                self.held = 0
             self[word] = found
+            self.held += 200 + len(word) + len(found or b"")  # two objects and their place in the dictionary
         return found
 
 

@@ -51,7 +51,7 @@ class WordTokenizer:
         self.tokenizer.no_padding()
         self.bytes = {b: c for c, b in byte_characters().items()}
         self.pieces = WordCache(self._piece)
-        self.words = WordCache(self._word, 1_500_000)
+        self.words = WordCache(self._word, 96_000_000)
 
     def _piece(self, piece: str) -> bytes:
         spelled = "".join(map(self.bytes.__getitem__, piece.encode()))
