@@ -6,10 +6,11 @@
    band are candidates; two texts at the threshold of 0.8 miss each other once in 20
    million pairs.
 3. In each band's groups everyone is first compared with the group's smallest id, which
-   joins most copies without listing pairs.  Only texts that are still in different
-   components are then compared with each other: first with the most similar ones,
-   at last with all.  A signature, the least shingle in each of 1024 bins, sorts out
-   pairs; the full sets confirm a link.
+   joins most copies without listing pairs.  A signature, the least shingle in each of 1024
+   bins, sorts out pairs; the full sets confirm a link.
+   Texts whose groups still hold several components are then grouped by their rarest shingles,
+   one of which similar texts must share.  Two rounds compare everyone with a single member
+   of each such group, the last one all who are still apart.
 4. Linked texts are joined to components by large-star and small-star steps.
 """
 
@@ -21,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatledger.llm.byte_bpe import on_text
@@ -34,8 +35,8 @@ BANDS, ROWS = 32, 4
 #: standard deviations.
 BINS, SLACK = 1024, 0.07
 
-#: Members of a band's group that are compared in one go, and most similar ones tried first.
-BLOCK, FIRST_TRIED = 512, 8
+#: Buckets in which shingles are counted.
+COUNTERS = 2 ** 20
 
 _draw = np.random.default_rng(20_240_501)
 FACTORS = _draw.integers(0, 2 ** 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -129,70 +130,50 @@ def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     return both.filter(100 * F.col("_common") >= percent * union).select("a", "b")
 
 
-def across(members: DataFrame, component: DataFrame, classes: DataFrame, least: float, percent: int,
-           tried: int | None) -> DataFrame:
-    """Pairs of a band's group that lie in different components and have similar signatures.
+def rare_shingles(texts: DataFrame, ids: DataFrame, size: int, percent: int) -> DataFrame:
+    """``id, n, token, at``: of each text's shingles the rarest ones, of which similar texts must share one.
 
-    Large groups are compared block by block, so no task holds a whole group.  Two texts
-    that share several bands are compared in the first of these only.  With
-    ``tried``, each text is only paired with that many of the most similar ones of a block.
+    If all sets are sorted alike and two overlap by ``percent`` of their union, they share one of
+    their first n - percent * n + 1 shingles.  Sorting by frequency leaves few texts to a shingle,
+    even where thousands are nearly similar enough.  Frequencies are counted in ``COUNTERS``
+    buckets, a table of fixed size that every task gets.
     """
-    placed = saved(with_lookup(members.select("id", "band"), component, ["id"])
-                   .withColumn("root", F.coalesce("root", "id")), "placed-members")
-    split = saved(placed.groupBy("band").agg(F.min("root").alias("_low"), F.max("root").alias("_high"),
-                                             F.ceil(F.count(F.lit(1)) / BLOCK).alias("_blocks"))
-                  .filter("_low < _high").select("band", "_blocks"), "split-groups")
-    own = F.pmod(F.xxhash64("id"), F.col("_blocks"))
-    rows = (with_lookup(placed, split, ["band"], "inner").withColumn("_own", own)
-            .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
-            .withColumn("group", F.xxhash64("band", F.least("_own", "_other"), F.greatest("_own", "_other")))
-            .withColumn("side", F.when(F.col("_own") == F.col("_other"), 0).when(F.col("_own") < F.col("_other"), 1).otherwise(2))
-            .join(classes.select("id", "n_shingles", "bands", "signature"), "id")
-            .select("group", "side", "id", "root", "n_shingles", "band", "bands", "signature"))
-
-    def pairs(table: pa.Table) -> pa.RecordBatch:
-        group, side, ids, root, n, band = (
-            table[c].to_numpy() for c in ("group", "side", "id", "root", "n_shingles", "band"))
-        bands = pc.list_flatten(table["bands"]).to_numpy().reshape(-1, BANDS)
-        marks = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, BINS)
-        found, step = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 1
-        while step < len(ids) and (same := group[step:] == group[:-step]).any():
-            one = np.nonzero(same & (root[step:] != root[:-step]) & ((side[step:] != side[:-step]) | (side[step:] == 0)) & (
-                100 * np.minimum(n[step:], n[:-step]) >= percent * np.maximum(n[step:], n[:-step])))[0]
-            first = (bands[one] == bands[one + step]).argmax(axis=1)
-            one = one[bands[one, first] == band[one]]
-            share = alike(marks[one], marks[one + step])
-            keep = share >= least
-            found.append((one[keep], one[keep] + step, share[keep]))
-            step += 1
-        one, two, share = map(np.concatenate, zip(*found))
-        if tried is not None and len(one):
-            chosen = np.zeros(len(one), bool)
-            for end in (one, two):
-                order = np.lexsort((-share, end))
-                first = np.concatenate([[0], np.nonzero(np.diff(end[order]))[0] + 1])
-                rank = np.arange(len(order)) - np.repeat(first, np.diff(np.append(first, len(order))))
-                chosen[order[rank < tried]] = True
-            one, two = one[chosen], two[chosen]
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[one], ids[two])), pa.array(np.maximum(ids[one], ids[two]))],
-                                          names=["a", "b"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None  # rows of the group that the next batch may continue
+    sets = saved(on_text(with_lookup(texts, ids, ["id"], "left_semi"), lambda t: (shingles(t, size).view(np.int64),),
+                         [("set", pa.list_(pa.int64()), "array<bigint>")]), "open-sets")
+    seen = (sets.select(F.explode("set").alias("token")).groupBy(F.pmod("token", F.lit(COUNTERS)).alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("n")).toArrow())
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[seen["bucket"].to_numpy()] = seen["n"].to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 4 * BLOCK):
-                part = pa.Table.from_batches([batch.slice(at, 4 * BLOCK)])
-                held = part if held is None else pa.concat_tables([held, part])
-                group = held["group"].to_numpy()
-                end = int(np.argmax(group == group[-1]))
-                if end:
-                    yield pairs(held.slice(0, end))
-                    held = held.slice(end)
-        if held is not None:
-            yield pairs(held)
+            for key, found in zip(batch["id"].to_pylist(), batch["set"]):
+                tokens = found.values.to_numpy()
+                often = shared.value[tokens % COUNTERS]
+                first = np.lexsort((tokens, often))[:len(tokens) - -(-percent * len(tokens) // 100) + 1]
+                at = np.nonzero(often[first] > 1)[0]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), key)), pa.array(np.full(len(at), len(tokens))),
+                                                  pa.array(tokens[first[at]]), pa.array(at)], names=["id", "n", "token", "at"])
+
+    return saved(sets.select("id", "set").mapInArrow(rarest, "id long, n long, token long, at long"), "rare-shingles")
 
-    return (rows.repartition("group").sortWithinPartitions("group")
-            .mapInArrow(compare, "a long, b long"))
+
+def placed(members: DataFrame, component: DataFrame, group: str) -> DataFrame:
+    """Members of those groups that still hold several components, with their ``root`` and ``_hub``.
+
+    The hub is a member drawn anew whenever the components have changed.
+    """
+    rows = saved(with_lookup(members, component, ["id"]).withColumn("root", F.coalesce("root", "id")), "placed-members")
+    drawn = F.xxhash64("id", "root")
+    split = saved(rows.groupBy(group).agg(F.min("root").alias("_low"), F.max("root").alias("_high"), F.min_by("id", drawn).alias("_hub"),
+                                          F.min_by("root", drawn).alias("_hub_root"), F.min_by("n", drawn).alias("_hub_n"))
+                  .filter("_low < _high").drop("_low", "_high"), "split-groups")
+    return with_lookup(rows, split, [group], "inner")
+
+
+def similar_sizes(one: str, two: str, percent: int) -> Column:
+    return 100 * F.least(one, two) >= percent * F.greatest(one, two)
 
 
 def classified(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -214,16 +195,32 @@ def classified(df: DataFrame, key: str = "doc_id", text: str = "text", size: int
                    "band-groups")
     members = saved(with_lookup(banded, groups, ["band"], "inner"), "band-members")
     least = percent / 100 - SLACK
-    fits = 100 * F.least("n_shingles", "hub_n") >= percent * F.greatest("n_shingles", "hub_n")
-    stars = members.filter((F.col("id") != F.col("hub")) & fits).select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+    stars = members.filter((F.col("id") != F.col("hub")) & similar_sizes("n_shingles", "hub_n", percent)).select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     links = saved(confirmed(saved(plausible(stars, classes, least), "candidates"), texts, size, percent), "links")
     component = roots(links).toDF("id", "root")
-    for tried in (FIRST_TRIED, None):
-        pairs = saved(across(members, component, classes, least, percent, tried), "candidates")
-        if pairs.isEmpty():
-            break
-        links = links.unionAll(saved(confirmed(pairs, texts, size, percent), "links"))
-        component = roots(links).toDF("id", "root")
+
+    open_ids = saved(placed(members.select("id", "band", F.col("n_shingles").alias("n")), component, "band").select("id").distinct(), "open-ids")
+    rare = rare_shingles(texts, open_ids, size, percent)
+    pair = [F.least("id", "_other").alias("a"), F.greatest("id", "_other").alias("b")]
+    progress = True
+    for everyone in (False, False, True):
+        if not progress and not everyone:
+            continue  # the same hubs would meet again
+        met = saved(placed(rare, component, "token"), "open-members")
+        if everyone:
+            others = met.select("token", F.col("id").alias("_other"), F.col("root").alias("_other_root"), F.col("n").alias("_other_n"),
+                                F.col("at").alias("_other_at"))
+            # From the first shingle they share on, enough must be left for the overlap.
+            left = F.least(F.col("n") - F.col("at"), F.col("_other_n") - F.col("_other_at"))
+            met = met.join(others, "token").filter((F.col("id") < F.col("_other")) & (
+                (100 + percent) * left >= percent * (F.col("n") + F.col("_other_n"))))
+        else:
+            met = met.withColumnsRenamed({"_hub": "_other", "_hub_root": "_other_root", "_hub_n": "_other_n"})
+        pairs = met.filter((F.col("root") != F.col("_other_root")) & similar_sizes("n", "_other_n", percent)).select(*pair).distinct()
+        found = saved(confirmed(saved(plausible(pairs, classes, least), "candidates"), texts, size, percent), "links")
+        if progress := not found.isEmpty():
+            links = links.unionAll(found)
+            component = roots(links).toDF("id", "root")
 
     of_class = saved(with_lookup(classes.select("set_key", "id"), component, ["id"])
                      .select("set_key", F.coalesce("root", "id").alias("_root")), "class-components")
