@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from heatledger.llm.byte_bpe import on_text
 from heatledger.llm.components import roots
-from heatledger.llm.shared import saved, with_lookup
+from heatledger.llm.shared import passing_tables, saved, with_lookup
 
 BANDS, ROWS = 32, 4
 
@@ -142,8 +142,8 @@ def rare_shingles(texts: DataFrame, ids: DataFrame, size: int, percent: int) ->
                          [("set", pa.list_(pa.int64()), "array<bigint>")]), "open-sets")
     seen = (sets.select(F.explode("set").alias("token")).groupBy(F.pmod("token", F.lit(COUNTERS)).alias("bucket"))
             .agg(F.count(F.lit(1)).alias("n")).toArrow())
-    counts = np.zeros(COUNTERS, np.int64)
-    counts[seen["bucket"].to_numpy()] = seen["n"].to_numpy()
+    counts = np.zeros(COUNTERS, np.uint32)
+    counts[seen["bucket"].to_numpy()] = np.minimum(seen["n"].to_numpy(), 2 ** 32 - 1)
     shared = sets.sparkSession.sparkContext.broadcast(counts)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,19 +176,8 @@ def similar_sizes(one: str, two: str, percent: int) -> Column:
     return 100 * F.least(one, two) >= percent * F.greatest(one, two)
 
 
-def classified(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
-    """Add ``n_shingles``, ``component_id`` and ``kept`` to every row; the text goes.
-
-    ``component_id`` is the smallest id that links lead to, and ``kept`` marks the row
-    that has it.  A row without words, or without an id, is linked with nothing and
-    kept.  Rows that repeat an id are taken as texts of their own that share it.
-    """
-    texts = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    rows = saved(signed(df.withColumn("_id", F.col(key).cast("long")), size, text), "signatures")
-    classes = saved(rows.filter("n_shingles > 0 and _id is not null").groupBy("set_key").agg(
-        F.min_by(F.struct(F.col("_id").alias("id"), "n_shingles", "bands", "signature"), "_id").alias("_row"))
-        .select("set_key", "_row.*"), "text-classes")
-
+def joined(classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """``id, root``: the smallest id that links lead to, for every text that is linked with a smaller one."""
     banded = classes.select("id", "n_shingles", F.explode("bands").alias("band"))
     groups = saved(banded.groupBy("band").agg(F.min(F.struct("id", "n_shingles")).alias("_hub"), F.count(F.lit(1)).alias("_n"))
                    .filter("_n > 1").select("band", F.col("_hub.id").alias("hub"), F.col("_hub.n_shingles").alias("hub_n")),
@@ -221,10 +210,29 @@ def classified(df: DataFrame, key: str = "doc_id", text: str = "text", size: int
         if progress := not found.isEmpty():
             links = links.unionAll(found)
             component = roots(links).toDF("id", "root")
+    return component
 
-    of_class = saved(with_lookup(classes.select("set_key", "id"), component, ["id"])
-                     .select("set_key", F.coalesce("root", "id").alias("_root")), "class-components")
-    return (with_lookup(rows.drop("bands", "signature"), of_class, ["set_key"])
+
+def classified(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
+    """Add ``n_shingles``, ``component_id`` and ``kept`` to every row; the text goes.
+
+    ``component_id`` is the smallest id that links lead to, and ``kept`` marks the row
+    that has it.  A row without words, or without an id, is linked with nothing and
+    kept.  Rows that repeat an id are taken as texts of their own that share it.  Columns of
+    ``df`` named ``set_key``, ``bands``, ``signature``, ``_id`` or like a result are not returned.
+    """
+    texts = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    with passing_tables():
+        signatures = saved(signed(df.withColumn("_id", F.col(key).cast("long")), size, text), "signatures")
+        classes = saved(signatures.filter("n_shingles > 0 and _id is not null").groupBy("set_key").agg(
+            F.min_by(F.struct(F.col("_id").alias("id"), "n_shingles", "bands", "signature"), "_id").alias("_row"))
+            .select("set_key", "_row.*"), "text-classes", keep=True)
+        rows = saved(signatures.drop("bands", "signature"), "signed-rows", keep=True)
+    with passing_tables():
+        component = joined(classes, texts, size, percent)
+        of_class = saved(with_lookup(classes.select("set_key", "id"), component, ["id"])
+                         .select("set_key", F.coalesce("root", "id").alias("_root")), "class-components", keep=True)
+    return (with_lookup(rows, of_class, ["set_key"])
             .withColumn("component_id", F.when(F.col("_id").isNotNull(), F.coalesce("_root", "_id")))
             .withColumn("kept", F.col("_id").eqNullSafe(F.col("component_id")))
             .drop("set_key", "_id", "_root"))

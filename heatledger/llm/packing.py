@@ -50,8 +50,8 @@ class WordTokenizer:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.bytes = {b: c for c, b in byte_characters().items()}
-        self.pieces = WordCache(self._piece)
-        self.words = WordCache(self._word, 96_000_000)
+        self.pieces = WordCache(self._piece, 16_000_000)
+        self.words = WordCache(self._word, 64_000_000)
 
     def _piece(self, piece: str) -> bytes:
         spelled = "".join(map(self.bytes.__getitem__, piece.encode()))
@@ -170,7 +170,7 @@ def packed(df: DataFrame, vocabulary: str, end_id: int = 2, text: str = "text",
                 for pieces in packer.add(row, encode(batch.column(0)[k].as_py() or "") + end):
                     full.append((number, pieces))
                     number, held = number + 1, held + 1
-                if held >= 1024:
+                if held >= 128:  # 2 MB of ids
                     yield batch_of(full, types, keep_ids)
                     full, held = [], 0
             yield batch_of(full, types, keep_ids)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +17,31 @@ BROADCAST_ROWS = 200_000
 SPACES = r"[\x20\x09-\x0D]+"
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
+_passing: list[list[Warehouse]] = []
+
+
+def saved(df: DataFrame, label: str, keep: bool = False) -> DataFrame:
     """``df`` written once to the folder all executors share, and read back.
 
     Later steps start from these files, so a lost executor costs no more than
-    the tasks it was running.
+    the tasks it was running.  Within ``passing_tables``, only tables to ``keep`` stay.
     """
-    return Warehouse.fresh(df.sparkSession, label).write(df, "table")
+    home = Warehouse.fresh(df.sparkSession, label)
+    if _passing and not keep:
+        _passing[-1].append(home)
+    return home.write(df, "table")
+
+
+@contextmanager
+def passing_tables() -> Iterator[None]:
+    """Removes the tables that ``saved`` writes within, each in a new folder of its own, at the end."""
+    _passing.append([])
+    try:
+        yield
+    finally:
+        for home in _passing.pop():
+            folder = home.spark._jvm.org.apache.hadoop.fs.Path(home.root)
+            folder.getFileSystem(home.spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def with_lookup(df: DataFrame, lookup: DataFrame, on: list[str], how: str = "left",
