@@ -323,8 +323,9 @@ def daily_heat_loss(spark: SparkSession, folder: str) -> DataFrame:
 
 def building_daily_loss(spark: SparkSession, folder: str) -> DataFrame:
     m = Model(spark, folder)
-    return heat.building_daily_loss(m.buildings, m.landed.station_map, m.daily_temperature,
-                                    m.as_of, m.cfg)
+    # Stored first, so that counting its rows does not decode the payloads a second time.
+    days = m.warehouse("building-loss").write(m.daily_temperature, "steps/daily_temperature")
+    return heat.building_daily_loss(m.buildings, m.landed.station_map, days, m.as_of, m.cfg)
 
 
 def hourly_heat_loss(spark: SparkSession, folder: str) -> DataFrame:

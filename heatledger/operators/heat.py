@@ -104,6 +104,8 @@ def building_daily_loss(buildings: DataFrame, station_map: DataFrame, daily_temp
                         as_of: dt.date | None = None, cfg: HeatConfig = DEFAULT_CONFIG) -> DataFrame:
     """Heat loss of every mapped building on every day its station has a mean temperature.
 
+    ``daily_temp`` is read twice, so it should be a stored table.
+
     There are only a handful of stations, so buildings are never shuffled by
     station.  The daily weather (stations × days) is broadcast when its
     checked size allows; otherwise each station's days are replicated over

@@ -22,6 +22,7 @@ from heatledger.operators import history
 from heatledger.operators.series import append_new, first_arrival, raw_consumption, raw_prices, raw_weather
 from heatledger.session import Warehouse
 from heatledger.sources.payloads import (
+    FAILED_PAYLOAD,
     decode_consumption,
     decode_prices,
     grid_status,
@@ -145,9 +146,10 @@ def append_consumption(entries: DataFrame, wh: Warehouse, cfg: HeatConfig = DEFA
     _append_keys(batch, wh, RAW_CONSUMPTION, ["ts"], CONSUMPTION_COLUMNS)
 
 
-def report_payload_errors(status: DataFrame, wh: Warehouse) -> None:
-    """Record error payloads (feed, payload_seq) once each."""
-    errors = status.filter(F.col("status") == "error").select("feed", "payload_seq").distinct()
+def report_payload_errors(entries: DataFrame, feed: str, wh: Warehouse) -> None:
+    """Record failed payloads (feed, payload_seq) once each."""
+    errors = (entries.filter(F.col("reason") == FAILED_PAYLOAD)
+              .select(F.lit(feed).alias("feed"), "payload_seq").distinct())
     if wh.exists(PAYLOAD_ERRORS):
         errors = errors.join(wh.read(PAYLOAD_ERRORS), ["feed", "payload_seq"], "left_anti")
     wh.append(errors.withColumn("reported_at", F.current_timestamp()), PAYLOAD_ERRORS)
@@ -162,16 +164,16 @@ def _append_rejections(rejected: DataFrame, wh: Warehouse, name: str, keys: list
 
 def report_rejected_entries(entries: DataFrame, feed: str, wh: Warehouse) -> None:
     """Record, once each, entries refused for an unreadable time or value, with the field's name."""
-    bad = (entries.filter("reason is not null")
+    bad = (entries.filter(F.col("reason") != FAILED_PAYLOAD)
            .select(F.lit(feed).alias("feed"), "payload_seq", "pos", "reason").distinct())
     _append_rejections(bad, wh, REJECTED_ENTRIES, ["feed", "payload_seq", "pos"])
 
 
 def weather_ingest(payloads: DataFrame, wh: Warehouse) -> DataFrame:
     """Decode weather payloads into the hourly raw weather table; report errors and rejected readings."""
-    report_payload_errors(weather_status(payloads), wh)
     readings = weather_readings(payloads).persist()
     try:
+        report_payload_errors(readings, "weather", wh)
         report_rejected_entries(readings, "weather", wh)
         append_weather(readings.filter("reason is null"), wh)
     finally:
@@ -182,9 +184,9 @@ def weather_ingest(payloads: DataFrame, wh: Warehouse) -> DataFrame:
 def price_ingest(payloads: DataFrame, wh: Warehouse, area: str = "ee",
                  cfg: HeatConfig = DEFAULT_CONFIG) -> DataFrame:
     """Decode price payloads into the raw price table; report errors and rejected entries."""
-    report_payload_errors(price_status(payloads, area), wh)
     entries = decode_prices(payloads, area).persist()
     try:
+        report_payload_errors(entries, "price", wh)
         report_rejected_entries(entries, "price", wh)
         append_prices(entries, wh, cfg)
     finally:
@@ -195,9 +197,9 @@ def price_ingest(payloads: DataFrame, wh: Warehouse, area: str = "ee",
 def consumption_ingest(payloads: DataFrame, wh: Warehouse,
                        cfg: HeatConfig = DEFAULT_CONFIG) -> DataFrame:
     """Decode grid payloads (measured values only) into the raw consumption table."""
-    report_payload_errors(grid_status(payloads), wh)
     entries = decode_consumption(payloads).persist()
     try:
+        report_payload_errors(entries, "grid", wh)
         report_rejected_entries(entries, "grid", wh)
         append_consumption(entries, wh, cfg)
     finally:

@@ -29,6 +29,9 @@ def price_body_schema(area: str = "ee") -> str:
             f"price: VARIANT>>>")
 
 
+#: ``reason`` of the single row that stands for a payload whose body is unusable or reports a failure.
+FAILED_PAYLOAD = "payload"
+
 _LOCAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]"
 
 _NUMBER_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
@@ -80,15 +83,16 @@ def weather_readings(payloads: DataFrame) -> DataFrame:
     ``time[i]`` pairs with ``temperature_2m[i]`` for i below the shorter length.
     Times are local wall-clock text and are not converted.  Readings are rounded
     to one decimal, half to even; a JSON null stays NULL.  ``reason`` names the
-    field that cannot be read and is NULL for good readings.
+    field that cannot be read and is NULL for good readings.  A payload without
+    hourly data gives one row without a position, with the reason ``payload``.
     """
     j = payloads.select("payload_seq", "station",
                         F.from_json("body", WEATHER_BODY).alias("j"))
     times = F.col("j.hourly.time")
     temps = F.col("j.hourly.temperature_2m")
-    e = j.select("payload_seq", "station", temps.alias("temps"),
-                 F.posexplode(times).alias("pos", "time"))
-    e = e.filter(F.col("pos") < F.size("temps"))
+    e = j.select("payload_seq", "station", temps.alias("temps"), F.col("j.hourly").isNull().alias("failed"),
+                 F.posexplode_outer(times).alias("pos", "time"))
+    e = e.filter(F.col("failed") | (F.col("pos") < F.size("temps")))
     t, v = F.col("time"), F.get(F.col("temps"), F.col("pos"))
     day = F.when(t.rlike(_LOCAL_TIME), F.substring(t, 1, 10).try_cast("date"))
     temp = round_json_number(v, 1, 4)
@@ -99,7 +103,8 @@ def weather_readings(payloads: DataFrame) -> DataFrame:
         temp.alias("temp_c"),
         "payload_seq",
         "pos",
-        refusal(day.isNotNull(), "time", v, temp, "temperature_2m").alias("reason"),
+        F.when(F.col("failed"), FAILED_PAYLOAD)
+        .otherwise(refusal(day.isNotNull(), "time", v, temp, "temperature_2m")).alias("reason"),
     )
 
 
@@ -121,13 +126,16 @@ def weather_status(payloads: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------- prices and grid
 
-def _series_entries(payloads: DataFrame, schema: str, array: str, fields: list[str]) -> DataFrame:
+def _series_bodies(payloads: DataFrame, schema: str, array: str) -> DataFrame:
+    """Parsed bodies: payload_seq, success and the array of entries."""
     j = payloads.select("payload_seq", F.from_json("body", schema).alias("j"))
-    arr = F.col(f"j.data.{array}")
-    e = j.select("payload_seq", _success(F.col("j.success")).alias("success"),
-                 F.posexplode(arr).alias("pos", "e"))
-    return e.select("payload_seq", "pos", "success",
-                    *[F.col(f"e.{f}").alias(f) for f in fields])
+    return j.select("payload_seq", _success(F.col("j.success")).alias("success"),
+                    F.col(f"j.data.{array}").alias("entries"))
+
+
+def _series_entries(payloads: DataFrame, schema: str, array: str, fields: list[str]) -> DataFrame:
+    e = _series_bodies(payloads, schema, array).select("payload_seq", F.posexplode("entries").alias("pos", "e"))
+    return e.select("payload_seq", "pos", *[F.col(f"e.{f}").alias(f) for f in fields])
 
 
 def price_entries(payloads: DataFrame, area: str = "ee") -> DataFrame:
@@ -146,19 +154,26 @@ def decode_prices(payloads: DataFrame, area: str = "ee") -> DataFrame:
     Prices are rounded to 2 places half to even; a missing or null price gives NULL.
     ``reason`` is NULL for good entries.  It is ``timestamp`` when that is not a JSON
     number with zero fraction and ``price`` when that is no number below 10,000; such
-    an entry is rejected on its own.
+    an entry is rejected on its own.  A payload that does not report success gives one
+    row without a position, with the reason ``payload``.
     """
-    return _decoded(price_entries(payloads, area), "price", "price_eur_mwh", 6)
+    return _decoded(_series_bodies(payloads, price_body_schema(area), area), "price", "price_eur_mwh", 6)
 
 
-def _decoded(entries: DataFrame, field: str, name: str, precision: int) -> DataFrame:
+def _decoded(bodies: DataFrame, field: str, name: str, precision: int) -> DataFrame:
+    """One row per entry of successful payloads and one per failed payload, from a single parse."""
+    e = (bodies.select("payload_seq", "success",
+                       F.posexplode_outer(F.when(F.col("success"), F.col("entries"))).alias("pos", "e"))
+         .filter("not success or pos is not null")
+         .select("payload_seq", "success", "pos", F.col("e.timestamp").alias("timestamp"), F.col(f"e.{field}").alias(field)))
     ts_ok = epoch_is_valid(F.col("timestamp"))
     value = round_json_number(F.col(field), 2, precision)
-    return entries.filter("success").select(
+    return e.select(
         "payload_seq", "pos",
         F.when(ts_ok, F.timestamp_seconds(F.try_variant_get("timestamp", "$", "bigint"))).alias("ts"),
         value.alias(name),
-        refusal(ts_ok, "timestamp", F.col(field), value, field).alias("reason"),
+        F.when(~F.col("success"), FAILED_PAYLOAD)
+        .otherwise(refusal(ts_ok, "timestamp", F.col(field), value, field)).alias("reason"),
     )
 
 
@@ -168,17 +183,17 @@ def decode_consumption(payloads: DataFrame) -> DataFrame:
     Columns: payload_seq, pos, ts, consumption_mwh (2 places, half to even) and
     ``reason``, as for prices.
     """
-    return _decoded(grid_entries(payloads), "consumption", "consumption_mwh", 8)
+    return _decoded(_series_bodies(payloads, GRID_BODY, "real"), "consumption", "consumption_mwh", 8)
 
 
 def series_status(payloads: DataFrame, feed: str, schema: str, array: str) -> DataFrame:
     """ok / error / empty for price or grid payloads, with the entry count."""
-    j = payloads.select("payload_seq", F.from_json("body", schema).alias("j"))
-    ok = _success(F.col("j.success"))
-    n = F.coalesce(F.size(F.col(f"j.data.{array}")), F.lit(0))
+    ok = F.col("success")
+    n = F.coalesce(F.size("entries"), F.lit(0))
     status = F.when(~ok, "error").when(n <= 0, "empty").otherwise("ok")
-    return j.select(F.lit(feed).alias("feed"), "payload_seq", status.alias("status"),
-                    F.when(ok, F.greatest(n, F.lit(0))).otherwise(0).cast("int").alias("entries"))
+    return _series_bodies(payloads, schema, array).select(
+        F.lit(feed).alias("feed"), "payload_seq", status.alias("status"),
+        F.when(ok, F.greatest(n, F.lit(0))).otherwise(0).cast("int").alias("entries"))
 
 
 def price_status(payloads: DataFrame, area: str = "ee") -> DataFrame:

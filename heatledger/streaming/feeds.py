@@ -3,13 +3,15 @@
 Landed payload files are read with an explicit schema as a file stream and
 processed with ``foreachBatch``:
 
-1. the batch is decoded and only unseen keys are appended to the raw table
-   (first arrival wins; nothing is dropped for its age, so no watermark);
+1. a batch takes all files that landed, up to a size; it is decoded once, and
+   only unseen keys are appended to the raw table (first arrival wins; nothing
+   is dropped for its age, so no watermark);
 2. the days the *incoming* batch touches (not the newly inserted rows, so a
    replay after a crash still refreshes them) are recomputed from the raw
    table and overwritten as day partitions of the daily table;
-3. for weather, daily heat loss is recomputed for those days against static
-   municipal building totals and overwritten by day as well.
+3. for weather, daily heat loss is recomputed against static municipal building
+   totals for the touched days of each station only.  Each batch keeps its rows in
+   a partition of its own, and readers take a day's rows from its latest batch.
 
 Every step is idempotent, so a replayed batch after a restart changes
 nothing.  Progress is kept in a checkpoint inside the warehouse; the trigger
@@ -45,6 +47,9 @@ SERIES_PAYLOAD_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+# Landed files that one batch takes, in bytes.
+BATCH_BYTES = 1 << 30
+
 DAILY_TEMPERATURE = "stream/daily_temperature"
 DAILY_PRICE = "stream/daily_price"
 DAILY_CONSUMPTION = "stream/daily_consumption"
@@ -60,10 +65,13 @@ def landed_glob(folder: str, table: str) -> str:
 
 
 def payload_stream(spark: SparkSession, source: str, schema: T.StructType,
-                   files_per_batch: int = 1) -> DataFrame:
-    """Landed payload files (Parquet) under ``source`` as a stream, oldest file first."""
+                   batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Landed payload files (Parquet) under ``source`` as a stream, oldest file first.
+
+    A batch takes files up to ``batch_bytes``, and at least one.
+    """
     return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxBytesPerTrigger", batch_bytes)
             .parquet(source))
 
 
@@ -90,10 +98,18 @@ def _read_daily(wh: Warehouse, name: str, columns: list[str]) -> DataFrame:
     return df.select(*columns)
 
 
+def _latest_loss(wh: Warehouse) -> DataFrame:
+    """Daily heat loss with each municipality's day as its latest batch left it."""
+    key = ["municipality_code", "municipality", "day"]
+    values = [c for c in heat.DAILY_LOSS_COLUMNS if c not in key]
+    latest = wh.read(HEAT_LOSS).groupBy(*key).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
+    return latest.select(*key, "latest.*")
+
+
 def run_weather_stream(spark: SparkSession, folder: str | None, wh: Warehouse,
                        cfg: HeatConfig = DEFAULT_CONFIG, source: str | None = None,
                        buildings: DataFrame | None = None, station_map: DataFrame | None = None,
-                       as_of: dt.date | None = None, files_per_batch: int = 1) -> dict[str, DataFrame]:
+                       as_of: dt.date | None = None, batch_bytes: int = BATCH_BYTES) -> dict[str, DataFrame]:
     """Stream weather payloads into the raw table, the daily means and (optionally) heat loss.
 
     ``source`` defaults to ``<folder>/weather_payloads.parquet``.  When
@@ -109,11 +125,10 @@ def run_weather_stream(spark: SparkSession, folder: str | None, wh: Warehouse,
                              "stream/municipal_envelopes")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         readings = pl.weather_readings(batch).persist()
         entries = readings.filter("reason is null")
         try:
-            ingest.report_payload_errors(pl.weather_status(batch), wh)
+            ingest.report_payload_errors(readings, "weather", wh)
             ingest.report_rejected_entries(readings, "weather", wh)
             ingest.append_weather(entries, wh)
             days = entries.select("day").distinct()
@@ -122,68 +137,65 @@ def run_weather_stream(spark: SparkSession, folder: str | None, wh: Warehouse,
             wh.overwrite_partitions(daily, DAILY_TEMPERATURE, ["day"])
             if with_heat:
                 t = _read_daily(wh, DAILY_TEMPERATURE, ["station", "day", "mean_temp_c"])
-                t = t.join(F.broadcast(days), "day", "left_semi")
+                t = t.join(entries.select("station", "day").distinct(), ["station", "day"], "left_semi")
                 loss = heat.loss_from_envelopes(envelopes, t, as_of, cfg)
-                wh.overwrite_partitions(loss, HEAT_LOSS, ["day"])
+                wh.overwrite_partitions(loss.withColumn("batch", F.lit(batch_id)), HEAT_LOSS, ["batch"])
         finally:
             readings.unpersist()
-            batch.unpersist()
 
-    _run(payload_stream(spark, source, WEATHER_PAYLOAD_SCHEMA, files_per_batch), on_batch,
+    _run(payload_stream(spark, source, WEATHER_PAYLOAD_SCHEMA, batch_bytes), on_batch,
          wh.path("_checkpoints/weather"))
     out = {
         "weather": wh.read(ingest.RAW_WEATHER).select(*ingest.WEATHER_COLUMNS),
         "daily_temperature": _read_daily(wh, DAILY_TEMPERATURE, ["station", "day", "mean_temp_c"]),
     }
     if with_heat:
-        out["heat_loss"] = _read_daily(wh, HEAT_LOSS, heat.DAILY_LOSS_COLUMNS)
+        out["heat_loss"] = _latest_loss(wh)
     return out
 
 
 def _run_series_stream(spark: SparkSession, source: str, wh: Warehouse, cfg: HeatConfig,
-                       feed: str, files_per_batch: int) -> None:
+                       feed: str, batch_bytes: int) -> None:
     if feed == "price":
-        status, decode, append = pl.price_status, pl.decode_prices, ingest.append_prices
+        decode, append = pl.decode_prices, ingest.append_prices
         raw_name, daily_name, daily_fn = ingest.RAW_PRICES, DAILY_PRICE, series.daily_price
     else:
-        status, decode, append = pl.grid_status, pl.decode_consumption, ingest.append_consumption
+        decode, append = pl.decode_consumption, ingest.append_consumption
         raw_name, daily_name, daily_fn = ingest.RAW_CONSUMPTION, DAILY_CONSUMPTION, series.daily_consumption
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         entries = decode(batch).persist()
         try:
-            ingest.report_payload_errors(status(batch), wh)
+            ingest.report_payload_errors(entries, feed, wh)
             ingest.report_rejected_entries(entries, feed, wh)
-            append(entries, wh, cfg)
-            days = (entries.filter("reason is null")
-                    .select(local_day(F.col("ts"), cfg.timezone).alias("day")).distinct())
+            good = entries.filter("reason is null")
+            append(good, wh, cfg)
+            days = good.select(local_day(F.col("ts"), cfg.timezone).alias("day")).distinct()
             raw = wh.read(raw_name).withColumn("day", local_day(F.col("ts"), cfg.timezone))
             raw = _rows_of_days(raw, days).drop("day")
             wh.overwrite_partitions(daily_fn(raw, cfg), daily_name, ["day"])
         finally:
             entries.unpersist()
-            batch.unpersist()
 
-    _run(payload_stream(spark, source, SERIES_PAYLOAD_SCHEMA, files_per_batch), on_batch,
+    _run(payload_stream(spark, source, SERIES_PAYLOAD_SCHEMA, batch_bytes), on_batch,
          wh.path(f"_checkpoints/{feed}"))
 
 
 def run_price_stream(spark: SparkSession, folder: str | None, wh: Warehouse,
                      cfg: HeatConfig = DEFAULT_CONFIG, source: str | None = None,
-                     files_per_batch: int = 1) -> dict[str, DataFrame]:
+                     batch_bytes: int = BATCH_BYTES) -> dict[str, DataFrame]:
     """Stream price payloads into the raw price table and the daily mean prices."""
     source = source or landed_glob(folder, "price_payloads")
-    _run_series_stream(spark, source, wh, cfg, "price", files_per_batch)
+    _run_series_stream(spark, source, wh, cfg, "price", batch_bytes)
     return {"prices": wh.read(ingest.RAW_PRICES).select(*ingest.PRICE_COLUMNS),
             "daily_price": _read_daily(wh, DAILY_PRICE, ["day", "mean_price_eur_mwh"])}
 
 
 def run_grid_stream(spark: SparkSession, folder: str | None, wh: Warehouse,
                     cfg: HeatConfig = DEFAULT_CONFIG, source: str | None = None,
-                    files_per_batch: int = 1) -> dict[str, DataFrame]:
+                    batch_bytes: int = BATCH_BYTES) -> dict[str, DataFrame]:
     """Stream grid payloads into the raw consumption table and the daily totals."""
     source = source or landed_glob(folder, "grid_payloads")
-    _run_series_stream(spark, source, wh, cfg, "grid", files_per_batch)
+    _run_series_stream(spark, source, wh, cfg, "grid", batch_bytes)
     return {"consumption": wh.read(ingest.RAW_CONSUMPTION).select(*ingest.CONSUMPTION_COLUMNS),
             "daily_consumption": _read_daily(wh, DAILY_CONSUMPTION, ["day", "consumption_mwh"])}

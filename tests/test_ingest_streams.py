@@ -79,7 +79,7 @@ def test_weather_stream_with_restart_and_replay(spark, model, scratch):
 
     def run():
         return feeds.run_weather_stream(spark, None, wh, source=src, buildings=buildings,
-                                        station_map=model.landed.station_map)
+                                        station_map=model.landed.station_map, batch_bytes=1)
 
     for d in files[:2]:
         os.rename(os.path.join(staged, d), os.path.join(landing, d))
@@ -99,6 +99,40 @@ def test_weather_stream_with_restart_and_replay(spark, model, scratch):
     assert _same(out["heat_loss"], model.daily_heat_loss)
 
 
+def test_many_small_files_make_few_batches(spark, model, scratch):
+    """Sixty landed files are taken in one batch and give the tables of the batch load."""
+    staged = _stage(model.landed.grid_payloads, os.path.join(scratch, "g"), 60)
+    source = os.path.join(staged, "*", "*.parquet")
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    out = feeds.run_grid_stream(spark, None, wh, source=source)
+    assert [f for f in os.listdir(wh.path("_checkpoints/grid/commits")) if f.isdigit()] == ["0"]
+    assert _same(out["consumption"].drop("loaded_at"), model.consumption)
+    assert _same(out["daily_consumption"], model.daily_consumption)
+
+
+def test_late_reading_rewrites_only_its_station_day(spark, model, scratch):
+    """Heat loss of other stations on the same day is not written again."""
+    landing, wh = os.path.join(scratch, "landing"), Warehouse(spark, os.path.join(scratch, "wh"))
+    stations = [r[0] for r in model.landed.station_map.select("station").distinct().orderBy("station").limit(2).collect()]
+    assert len(stations) == 2
+
+    def land(seq, station, hour, temp):
+        body = f'{{"hourly": {{"time": ["2026-01-05T{hour:02d}:00"], "temperature_2m": [{temp}]}}}}'
+        rows = [(seq, station, None, None, None, body)]
+        spark.createDataFrame(rows, feeds.WEATHER_PAYLOAD_SCHEMA).coalesce(1).write.parquet(f"{landing}/{seq}")
+        return feeds.run_weather_stream(spark, None, wh, source=f"{landing}/*/*.parquet", buildings=model.buildings,
+                                        station_map=model.landed.station_map)["heat_loss"]
+
+    land(1, stations[0], 0, -10.0)
+    land(2, stations[1], 0, -10.0)
+    loss = land(3, stations[0], 1, 0.0)
+    written = wh.read(feeds.HEAT_LOSS).groupBy("batch").agg(F.collect_set("municipality_code").alias("codes"))
+    codes = {r["batch"]: set(r["codes"]) for r in written.collect()}
+    assert codes[2] == codes[0] and not codes[0] & codes[1]
+    means = {r["municipality_code"]: float(r["mean_temp_c"]) for r in loss.collect()}
+    assert means == dict.fromkeys(codes[0], -5.0) | dict.fromkeys(codes[1], -10.0)
+
+
 def test_price_and_grid_streams_equal_batch(spark, model, scratch):
     wh = Warehouse(spark, os.path.join(scratch, "wh"))
     p = _stage(model.landed.price_payloads, os.path.join(scratch, "p"), 3)
