@@ -24,9 +24,9 @@ RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com"
 
 #: Names to learn from, as words.
 LABELLED_NAMES = {
-    "block": ["online casino win", "casino bonus slots", "poker jackpot", "free bets", "betting odds tips",
-              "cheap pills", "discount pharmacy meds", "diet pills offer", "adult video", "adult dating cams",
-              "xxx movies", "spam farm", "link farm", "seo backlinks", "ads track", "ad tracker click",
+    "block": ["online casino win", "casino bonus slots", "poker jackpot", "betting odds tips",
+              "discount pharmacy meds", "diet pills offer", "adult video", "adult dating cams",
+              "xxx movies", "link farm", "seo backlinks", "ad tracker click",
               "popup ads network", "payday loans fast", "replica watches cheap", "crack keygen warez",
               "free download crack", "get rich quick", "miracle cure", "lottery prize winner"],
     "allow": ["city news", "daily news today", "weather report", "science journal", "health library",
