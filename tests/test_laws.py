@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from decimal import Decimal
 
 import pytest
@@ -33,6 +34,27 @@ def test_building_detail_sums_to_municipal_totals(model):
     assert bad.count() == 0
 
 
+def test_equal_losses_stand_together(spark, small, scratch):
+    os.mkdir(f"{scratch}/landed")
+    for table in os.listdir(small):
+        if table != "building_register.parquet":
+            os.symlink(os.path.join(small, table), f"{scratch}/landed/{table}")
+    # Made-up buildings: 20 sizes, in an order in which no two neighbours are alike.
+    name = spark.read.parquet(f"{small}/municipalities.parquet").join(
+        spark.read.parquet(f"{small}/station_map.parquet"), "municipality_code").first()["municipality"]
+    spark.range(2000).select(
+        F.format_string("b%05d", "id").alias("building_id"), F.lit("1975").alias("build_year"),
+        (F.col("id") * 7 % 20 * 13.37 + 31.9).cast("decimal(12,2)").cast("string").alias("area_m2"),
+        F.lit(name).alias("municipality"), F.lit("A").alias("energy_label"), F.lit("").alias("address"),
+    ).coalesce(1).write.parquet(f"{scratch}/landed/building_register.parquet")
+    jobs.building_daily_loss(spark, f"{scratch}/landed").write.parquet(f"{scratch}/detail")
+    detail = spark.read.parquet(f"{scratch}/detail")
+    rows = detail.count()
+    assert rows == 2000 * detail.select("day").distinct().count()
+    size = sum(os.path.getsize(f"{scratch}/detail/{f}") for f in os.listdir(f"{scratch}/detail"))
+    assert size < 2.5 * rows
+
+
 def test_salted_building_join_equals_broadcast(model):
     from dataclasses import replace
     salted = replace(model.cfg, weather_broadcast_max_rows=0, salt_buckets=7)
