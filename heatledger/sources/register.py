@@ -27,26 +27,33 @@ _YEAR_TEXT = r"^[+-]?[0-9]+$"
 _AREA_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
+# Lines of a CSV file whose quotes are counted together, as a power of two.
+_RUN_BITS = 13
+
+
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """``file, record``: every record of CSV files, line breaks within quotes included.
 
     Files are split across tasks at any line.  A line with an odd number of quotes opens or
     closes a field that goes on in other lines, so the number of such lines before a line
-    tells whether it starts a record.  They are counted per split first; no task reads more than
-    its split.  Quotes within a field must be doubled and the field quoted, as CSV writers do.
-    The first record of each file, its header, has ``is_header``.
+    tells whether it starts a record.  They are counted per run of 8,192 lines first, so that
+    the lines of one split are dealt to many tasks.  Quotes within a field must be doubled and
+    the field quoted, as CSV writers do.  The first record of each file, its header, has ``is_header``.
     """
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
     lines = (spark.read.option("lineSep", "\n").text(path)
              .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-                     F.monotonically_increasing_id().alias("at"), (quotes % 2).alias("odd")))
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = (lines.groupBy("file", "block").agg(F.sum("odd").alias("_odd"))
-              .select("file", "block", F.coalesce(F.sum("_odd").over(earlier), F.lit(0)).alias("_before")))
-    above = Window.partitionBy("file", "block").orderBy("at")
-    lines = (lines.withColumn("_above", F.sum("odd").over(above.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("odd"))
-             .withColumn("is_header", (F.col("block") == 0) & (F.row_number().over(above) == 1))
-             .join(splits, ["file", "block"]).withColumn("_before", F.col("_before") + F.col("_above")))
+                     F.monotonically_increasing_id().alias("at"), (quotes % 2).alias("odd"))
+             .withColumn("run", F.shiftright("at", _RUN_BITS)))
+    in_file = Window.partitionBy("file").orderBy("block", "run")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    runs = (lines.groupBy("file", "block", "run").agg(F.sum("odd").alias("_odd"), F.min("at").alias("_at"))
+            .select("file", "block", "run", F.coalesce(F.sum("_odd").over(earlier), F.lit(0)).alias("_before"),
+                    F.first("_at").over(in_file).alias("_header")))
+    above = Window.partitionBy("file", "block", "run").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lines = (lines.withColumn("_above", F.sum("odd").over(above) - F.col("odd"))
+             .join(runs, ["file", "block", "run"]).withColumn("_before", F.col("_before") + F.col("_above"))
+             .withColumn("is_header", F.col("at") == F.col("_header")))
     alone = (F.col("odd") == 0) & (F.col("_before") % 2 == 0)
     parts = F.array_sort(F.collect_list(F.struct("block", "at", "value")))
     joined = (lines.filter(~alone).groupBy("file", F.floor(F.col("_before") / 2).alias("_number"))

@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from heatledger import jobs
 from heatledger.session import Warehouse
-from heatledger.sources.register import read_register_csv
+from heatledger.sources.register import csv_records, read_register_csv
 
 # Made-up texts; any of them may stand in any field.
 TEXTS = ["North", "", " a ", "one\ntwo", "\n\n", "\r\n x", 'say "hi"', '"', '""\n"', "a;b", "\tü\n;\n", "x" * 300, "last\r"]
@@ -36,6 +37,21 @@ def test_texts_arrive_unchanged_from_any_split(spark, scratch, end):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_lines_of_one_split_are_dealt_to_many_tasks(spark, scratch):
+    with open(f"{scratch}/extract.csv", "w", encoding="utf-8") as out:
+        out.write("ehr_kood;aadress\n" + "".join(f'{k};"a\nb"\n{k};c\n' for k in range(40_000)))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        found = csv_records(spark, scratch).filter("not is_header")
+        single = found.filter("record not like '%\"%'").groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in single) == 40_000 and max(r["count"] for r in single) < 25_000
+        assert found.filter("record like '%\"a\nb\"'").count() == 40_000
+    finally:
+        spark.conf.set(coalesce, before)
+
+
 def test_extract_is_loaded_once_with_its_quarantine(spark, scratch):
     path = os.path.join(scratch, "extract.csv")
     with open(path, "w", encoding="utf-8") as out:
